@@ -2,9 +2,10 @@
 
 A basket arrives as Python-style text such as
 ``[{'product_id': 10, 'quantity': 2, 'item_price': 170000}]``. Every single
-quote is swapped for a double quote and the result must be JSON. The text is
-parsed once into a VARIANT; validity, shape and the typed items all come from
-that one parse, inside whole-stage code generation, with no Python.
+quote is swapped for a double quote and the result must be JSON. Validity is
+decided by a strict parse into a VARIANT; the items are read with
+``from_json`` into text fields and then cast, all with built-in expressions
+and no Python.
 """
 
 from __future__ import annotations
@@ -51,27 +52,43 @@ def is_malformed(raw: Column | str, parsed: Column | None = None) -> Column:
     return c.isNotNull() & p.isNull()
 
 
-def as_array(parsed: Column) -> Column:
-    """The parsed basket as an array of VARIANT elements; NULL unless an array."""
-    return F.try_variant_get(parsed, "$", "array<variant>")
+# Item fields as delivered: numbers, numeric text or missing. Reading each as
+# text keeps whatever was delivered; the typed casts come after.
+RAW_ITEMS = "array<struct<product_id:string,quantity:string,item_price:string>>"
 
 
-def _whole(v: Column, path: str, typ: str) -> Column:
-    # Numbers and numeric text both read as a decimal, rounded half to even,
-    # so '7' gives 7 and 1.6 gives 2; anything else gives NULL.
-    return F.bround(F.try_variant_get(v, path, "decimal(38,6)"), 0).cast(typ)
+def _first_char(raw: Column) -> Column:
+    return F.substring(F.btrim(json_text(raw), F.lit(_JSON_SPACE)), 1, 1)
 
 
-def items(parsed: Column) -> Column:
-    """array<struct<product_id bigint, quantity int, item_price double>>.
+def is_array(raw: Column | str, parsed: Column | None = None) -> Column:
+    """True when the basket is valid JSON whose value is an array."""
+    c = F.col(raw) if isinstance(raw, str) else raw
+    p = parse(c) if parsed is None else parsed
+    return p.isNotNull() & (_first_char(c) == F.lit("["))
+
+
+def raw_items(raw: Column | str, parsed: Column | None = None) -> Column:
+    """The basket's elements with their fields as text; NULL unless a JSON array."""
+    c = F.col(raw) if isinstance(raw, str) else raw
+    return F.when(is_array(c, parsed), F.from_json(json_text(c), RAW_ITEMS))
+
+
+def whole_number(text: Column, typ: str) -> Column:
+    """Numeric text rounded half to even and cast: '7' gives 7, '1.6' gives 2."""
+    return F.bround(text.try_cast("decimal(38,6)"), 0).cast(typ)
+
+
+def typed_item(item: Column) -> dict[str, Column]:
+    """product_id bigint, quantity int and item_price double of one raw element.
 
     A missing or unconvertible field is NULL; the element is kept.
     """
-    return F.transform(as_array(parsed), lambda e: F.struct(
-        _whole(e, "$.product_id", "bigint").alias("product_id"),
-        _whole(e, "$.quantity", "int").alias("quantity"),
-        F.try_variant_get(e, "$.item_price", "double").alias("item_price"),
-    ))
+    return {
+        "product_id": whole_number(item.getField("product_id"), "bigint"),
+        "quantity": whole_number(item.getField("quantity"), "int"),
+        "item_price": item.getField("item_price").try_cast("double"),
+    }
 
 
 def shape(raw: Column | str, parsed: Column | None = None) -> Column:
@@ -81,9 +98,8 @@ def shape(raw: Column | str, parsed: Column | None = None) -> Column:
     """
     c = F.col(raw) if isinstance(raw, str) else raw
     p = parse(c) if parsed is None else parsed
-    arr = as_array(p)
     return (F.when(c.isNull(), F.lit("null"))
             .when(p.isNull(), F.lit("malformed"))
-            .when(arr.isNull(), F.lit("not_array"))
-            .when(F.size(arr) == 0, F.lit("empty"))
+            .when(_first_char(c) != F.lit("["), F.lit("not_array"))
+            .when(F.json_array_length(json_text(c)) == 0, F.lit("empty"))
             .otherwise(F.lit("array")))

@@ -132,14 +132,19 @@ def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
     quarantine = orders.filter(F.col("_basket").isNull() & F.col("product_metadata").isNotNull()) \
         .select("booking_id", "ingested_at", "product_metadata")
     typed = orders.select(*_order_columns(rate), *[F.col(c) for c in extra],
-                          basket.items(F.col("_basket")).alias("_items"))
-    exploded = typed.select("*", F.explode("_items").alias("_item")).drop("_items")
-    amount = F.col("_item.quantity").cast("double") * F.col("_item.item_price")
+                          basket.raw_items("product_metadata", F.col("_basket")).alias("_items"))
+    # One row per element. The outer form keeps Spark from copying the parse
+    # into an extra filter in front of the explode; the outer row of an empty
+    # or missing basket has no position and is dropped here.
+    exploded = typed.select("*", F.posexplode_outer("_items").alias("_pos", "_raw")) \
+        .filter(F.col("_pos").isNotNull()).drop("_items", "_pos")
+    item = basket.typed_item(F.col("_raw"))
+    amount = item["quantity"].cast("double") * item["item_price"]
     lines = exploded.select(
         "customer_id", "booking_id",
-        F.col("_item.product_id").alias("product_id"),
+        item["product_id"].alias("product_id"),
         "payment_method", "is_payment_success", "promo_code",
-        F.col("_item.quantity").alias("quantity"),
+        item["quantity"].alias("quantity"),
         "created_at", "shipment_date_limit",
         to_eur(amount, rate).alias("total_amount_eur"),
         "promo_amount_eur", "shipment_fee_eur",
@@ -150,6 +155,19 @@ def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
     return CleanedTransactions(lines=lines, quarantine=quarantine)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when they land in fewer.
+
+    Basket parsing is the costliest step per row; a feed landed as a few large
+    files would otherwise be parsed by a few tasks. Feeds landed as many files
+    are left as they are, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def malformed_baskets(raw: DataFrame) -> DataFrame:
     """Every feed row whose basket text is not valid JSON after the quote swap.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,12 +79,24 @@ class RunOptions:
     on_table_written: Callable[[str], None] | None = field(default=None, repr=False)
 
 
-def _written(spark: SparkSession, df: DataFrame, root: str, name: str,
-             opts: RunOptions) -> DataFrame:
-    write_table(df, root, name)
-    if opts.on_table_written is not None:
-        opts.on_table_written(name)
-    return read_table(spark, root, name)
+def _write_stage(spark: SparkSession, root: str, opts: RunOptions,
+                 jobs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent tables concurrently and read each one back.
+
+    Each write is its own Spark job; submitting them from several driver
+    threads lets the scheduler run them side by side instead of leaving cores
+    idle while one small job finishes.
+    """
+    def one(name: str, df: DataFrame) -> None:
+        write_table(df, root, name)
+        if opts.on_table_written is not None and name in WAREHOUSE_TABLES:
+            opts.on_table_written(name)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(one, name, df) for name, df in jobs.items()]
+        for f in futures:
+            f.result()
+    return {name: read_table(spark, root, name) for name in jobs}
 
 
 def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
@@ -93,51 +106,58 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
     With ``previous_root`` the run is a refresh: histories advance from the
     stored ones and the fact loads on top of the stored fact. Without it, the
     run is a first build: histories start and the fact is built in full.
+    Tables are written in four stages, each waiting only for what it reads.
     """
     opts = options or RunOptions()
 
-    # Cleaned tables, rebuilt in full each run.
-    customer_ods = _written(spark, cleaning.clean_customers(feeds.customers), root,
-                            "customer_ods", opts)
-    product_ods = _written(spark, cleaning.clean_products(feeds.products), root,
-                           "product_ods", opts)
-    tx = feeds.transactions
+    # Stage 1: cleaned tables, rebuilt in full each run, and the calendar.
+    tx = cleaning.spread(feeds.transactions)
     if opts.strict_baskets:
         tx = cleaning.require_valid_baskets(tx)
     cleaned = cleaning.clean_transactions(tx)
-    write_table(cleaned.quarantine, root, "malformed_baskets")
-    lines = _written(spark, cleaned.lines, root, "transaction_ods", opts)
-
-    # Histories.
+    t = _write_stage(spark, root, opts, {
+        "customer_ods": cleaning.clean_customers(feeds.customers),
+        "product_ods": cleaning.clean_products(feeds.products),
+        "transaction_ods": cleaned.lines,
+        "malformed_baskets": cleaned.quarantine,
+        "dim_date": dim_date(spark, opts.calendar_start, opts.calendar_end),
+    })
+    customer_ods, product_ods, lines = t["customer_ods"], t["product_ods"], t["transaction_ods"]
+
+    # Stage 2: histories and the code dimensions.
     prev_c = read_table(spark, previous_root, "customer_snapshot") if previous_root else None
     prev_p = read_table(spark, previous_root, "product_snapshot") if previous_root else None
     c_run = history.customer_history(prev_c, customer_ods, as_of)
     p_run = history.product_history(prev_p, product_ods, as_of)
-    write_table(c_run.set_aside, root, "customer_set_aside")
-    write_table(p_run.set_aside, root, "product_set_aside")
-    c_hist = _written(spark, c_run.history, root, "customer_snapshot", opts)
-    p_hist = _written(spark, p_run.history, root, "product_snapshot", opts)
-
-    # Dimensions.
-    _written(spark, dim_date(spark, opts.calendar_start, opts.calendar_end), root, "dim_date", opts)
-    dim_customer = _written(spark, dimensions.dim_customer(c_hist), root, "dim_customer", opts)
-    dim_product = _written(spark, dimensions.dim_product(p_hist), root, "dim_product", opts)
-    dim_device = _written(spark, dimensions.dim_device(customer_ods), root, "dim_device", opts)
-    dim_payment = _written(spark, dimensions.dim_payment(lines), root, "dim_payment", opts)
     if opts.stable_promo_keys and previous_root:
         promo_df = dimensions.dim_promo_extended(read_table(spark, previous_root, "dim_promo"), lines)
     else:
         promo_df = dimensions.dim_promo(lines)
-    dim_promo = _written(spark, promo_df, root, "dim_promo", opts)
-
-    # Fact.
+    t.update(_write_stage(spark, root, opts, {
+        "customer_snapshot": c_run.history,
+        "customer_set_aside": c_run.set_aside,
+        "product_snapshot": p_run.history,
+        "product_set_aside": p_run.set_aside,
+        "dim_device": dimensions.dim_device(customer_ods),
+        "dim_payment": dimensions.dim_payment(lines),
+        "dim_promo": promo_df,
+    }))
+
+    # Stage 3: versioned dimensions.
+    t.update(_write_stage(spark, root, opts, {
+        "dim_customer": dimensions.dim_customer(t["customer_snapshot"]),
+        "dim_product": dimensions.dim_product(t["product_snapshot"]),
+    }))
+
+    # Stage 4: the fact.
     existing = None
     if previous_root and opts.fact_load != "full":
         existing = read_table(spark, previous_root, "fact_sales")
 
     def rows(source_lines: DataFrame) -> DataFrame:
-        return facts.fact_rows(source_lines, customer_ods, dim_customer, dim_product, dim_device,
-                               dim_promo, dim_payment, opts.product_versions)
+        return facts.fact_rows(source_lines, customer_ods, t["dim_customer"], t["dim_product"],
+                               t["dim_device"], t["dim_promo"], t["dim_payment"],
+                               opts.product_versions)
 
     mark = facts.high_water_mark(existing)
     if mark is None:
@@ -148,7 +168,7 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
         batch = rows(facts.lines_from_hour(lines, first)).filter(F.col("fk_date") >= first)
         keys = facts.REPLACE_KEYS if lookback is None else ("booking_id",)
         fact = facts.delete_insert(existing, batch, keys)
-    _written(spark, fact.select(*facts.FACT_COLUMNS), root, "fact_sales", opts)
+    _write_stage(spark, root, opts, {"fact_sales": fact.select(*facts.FACT_COLUMNS)})
     return root
 
 
