@@ -64,9 +64,9 @@ class Star:
 
     def with_code(self, dim: DataFrame, key: str, fk: str, *cols: str,
                   df: DataFrame | None = None) -> DataFrame:
+        """Left-join a code dimension; Spark broadcasts it when its stored size is small."""
         df = self.fact if df is None else df
-        d = dim.select(F.col(key).alias(fk), *cols)
-        return df.join(F.broadcast(d) if dim.count() <= 200_000 else d, fk, "left")
+        return df.join(dim.select(F.col(key).alias(fk), *cols), fk, "left")
 
 
 def revenue(col: str = "total_amount_eur") -> Column:
@@ -254,6 +254,41 @@ def monthly_buyers(star: Star) -> DataFrame:
                       "orders", "revenue")
 
 
+def cohort_retention(star: Star) -> DataFrame:
+    """Buyers of each first-purchase month still buying 0, 1, 2, ... months later.
+
+    A buyer's cohort is the first order month in the fact; for each later
+    month in which the buyer orders, they count once. Work is spread by
+    (customer, month) pairs, so a hot buyer adds one row per month, not per
+    order.
+    """
+    df = star.with_calendar(star.with_customer(None, "customer_id")) \
+        .filter(F.col("customer_id").isNotNull() & F.col("year").isNotNull())
+    active = df.select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    counted = active.join(first, "customer_id").groupBy("cohort", (F.col("m") - F.col("cohort")).alias("k")) \
+        .agg(F.count(F.lit(1)).cast("long").alias("buyers"))
+    size = Window.partitionBy("cohort")
+    return counted.select(
+        F.floor(F.col("cohort") / 12).cast("long").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("long").alias("cohort_month"),
+        F.col("k").cast("int").alias("months_since_first"),
+        "buyers",
+        F.sum(F.when(F.col("k") == 0, F.col("buyers"))).over(size).cast("long").alias("cohort_buyers"),
+    ).withColumn("retention", _share(F.col("buyers"), F.col("cohort_buyers")))
+
+
+def basket_mix(star: Star) -> DataFrame:
+    """Paid bookings by the number of distinct products in them, with units and revenue."""
+    per_order = star.with_product(None, "product_id").groupBy("booking_id").agg(
+        F.count_distinct("product_id").cast("int").alias("distinct_products"),
+        F.sum("quantity").alias("u"), F.sum("total_amount_eur").alias("r"))
+    return per_order.groupBy("distinct_products").agg(
+        F.count(F.lit(1)).cast("long").alias("bookings"),
+        F.sum("u").cast("long").alias("units"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast(MONEY).alias("revenue"))
+
+
 def payment_success_by_method(lines: DataFrame) -> DataFrame:
     """Per payment method, booked orders and those with a paid line."""
     agg = lines.groupBy("payment_method").agg(
@@ -316,6 +351,8 @@ payment_by_age_report = _on_star(payment_by_age)
 promo_code_usage_report = _on_star(promo_code_usage)
 monthly_buyers_report = _on_star(monthly_buyers)
 revenue_reconciliation_report = _on_star(revenue_reconciliation)
+cohort_retention_report = _on_star(cohort_retention)
+basket_mix_report = _on_star(basket_mix)
 
 
 def payment_success_by_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
