@@ -73,3 +73,15 @@ def test_hour_keys_match_the_calendar(spark):
                                    ("2025-01-01 00:00:00",), ("1949-12-31 23:00:00",)], "t string")
     keys = [r.k for r in probe.select(hour_key(F.col("t").cast("timestamp_ntz")).alias("k")).collect()]
     assert keys == [623948, 657456, None, None]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from collections import Counter
+    left = spark.createDataFrame([(7, i % 5, f"b{i}") for i in range(300)] + [(1, 0, "x"), (2, 1, "y"), (2, 1, "y")],
+                                 "customer_id long, q int, booking_id string")
+    right = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (3, "d")], "customer_id long, v string")
+    assert 7 in facts.hot_keys(left, "customer_id", 0.2)
+    salted = facts.salted_left_join(left, right, "customer_id", [7], salts=8)
+    plain = left.join(right, "customer_id", "left")
+    cols = sorted(plain.columns)
+    assert Counter(map(tuple, salted.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))

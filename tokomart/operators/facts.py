@@ -33,6 +33,42 @@ BROADCAST_MAX_ROWS = 200_000
 
 REPLACE_KEYS = ("booking_id", "fk_product")
 
+# A buyer whose share of the order lines may exceed this is treated as hot.
+HOT_SHARE = 0.02
+
+# Number of ways a hot buyer's lines are split in the customer join.
+HOT_SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys that may hold more than ``share`` of the rows, from one pass.
+
+    Spark's frequent-items sketch keeps at most about 1/share candidates per
+    task, so the list returned to the driver is bounded by the threshold, not
+    by the data. It may hold a few keys below the threshold, never misses one
+    above it; salting a key that is not hot only costs a little replication.
+    """
+    found = df.select(key).stat.freqItems([key], share).first()
+    return [k for k in (found[0] or []) if k is not None]
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
+                     salts: int = HOT_SALTS) -> DataFrame:
+    """Left join on ``key`` with each hot key split over ``salts`` tasks.
+
+    A hot key's left rows get a salt from a hash of their content (the same
+    salt on every retry); its right rows are copied once per salt. Other keys
+    keep salt 0 and join as usual.
+    """
+    if not hot:
+        return left.join(right, key, "left")
+    is_hot = F.col(key).isin(hot)
+    content = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = left.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(salts))).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(copies))
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
+
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the rows; otherwise a shuffle join.
@@ -78,18 +114,23 @@ def product_lookup(dim_product: DataFrame, versions: str = "all") -> DataFrame:
 def fact_rows(lines: DataFrame, customer_ods: DataFrame, dim_customer: DataFrame,
               dim_product: DataFrame, dim_device: DataFrame, dim_promo: DataFrame,
               dim_payment: DataFrame, product_versions: str = "all",
-              broadcast_codes: bool = True) -> DataFrame:
-    """Paid order lines with their dimension keys, as the fact stores them."""
+              broadcast_codes: bool = True, hot_share: float | None = HOT_SHARE) -> DataFrame:
+    """Paid order lines with their dimension keys, as the fact stores them.
+
+    Buyers that may hold more than ``hot_share`` of the lines are split over
+    several tasks in the customer join (None turns the check off and leaves
+    skew to adaptive execution).
+    """
     paid = lines.filter(F.col("is_payment_success"))
+    hot = hot_keys(paid, "customer_id", hot_share) if hot_share else []
     promo = dim_promo.select("promo_code", F.col("sk_promo").alias("fk_promo"))
     payment = dim_payment.select("payment_method", "is_payment_success",
                                  F.col("sk_payment").alias("fk_payment"))
     if broadcast_codes:
         promo = broadcast_if_small(promo)
         payment = broadcast_if_small(payment)
-    joined = (paid
-              .join(customer_lookup(customer_ods, dim_customer, dim_device, broadcast_codes),
-                    "customer_id", "left")
+    customers = customer_lookup(customer_ods, dim_customer, dim_device, broadcast_codes)
+    joined = (salted_left_join(paid, customers, "customer_id", hot)
               .join(product_lookup(dim_product, product_versions), "product_id", "left")
               .join(promo, "promo_code", "left")
               .join(payment, ["payment_method", "is_payment_success"], "left"))
