@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tokomart.operators import cleaning, facts
@@ -14,7 +17,10 @@ CARTESIAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==")[1]
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tokomart.functions.calendar_keys import CALENDAR_END, CALENDAR_START
 from tokomart.operators import cleaning, history, quality
@@ -94,10 +93,6 @@ def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.union_all([quality.profile(read_feed(spark, data_dir, f), f) for f in FEEDS])
 
 
-SUMMARY_SCHEMA = T.StructType([T.StructField("check_name", T.StringType()),
-                               T.StructField("violations", T.LongType())])
-
-
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse check with its violation count and whether it passed."""
     star = scenarios.full_star(spark, data_dir)

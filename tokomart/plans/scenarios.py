@@ -48,11 +48,13 @@ def _memo(spark: SparkSession, key: tuple, make) -> str:
 
 
 def prior_feeds(spark: SparkSession, data_dir: str, cutoff: str | None = FIRST_LOAD_CUTOFF):
+    """Prior extracts and the bookings landed before ``cutoff``."""
     return warehouse.read_feeds(spark, data_dir, "customer_feed_prior", "product_feed_prior",
                                 cutoff)
 
 
 def current_feeds(spark: SparkSession, data_dir: str, cutoff: str | None = None):
+    """Current extracts and the bookings landed before ``cutoff`` (all when None)."""
     return warehouse.read_feeds(spark, data_dir, "customer_feed", "product_feed", cutoff)
 
 

@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("ods", "snapshots", "marts", "quarantine")
@@ -76,8 +77,9 @@ def read_table(spark: SparkSession, root: str, name: str, layer: str | None = No
 
 def table_exists(spark: SparkSession, root: str, name: str, layer: str | None = None) -> bool:
     """True when the table was written completely (its commit marker exists)."""
-    path = table_path(root, name, layer)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    marker = os.path.join(table_path(root, name, layer), "_SUCCESS")
+    try:
+        spark.read.format("binaryFile").load(marker).select("path").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
