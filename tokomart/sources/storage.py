@@ -10,7 +10,6 @@ Scratch and state live under the shared folder the session names in
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -41,8 +40,9 @@ TABLE_LAYER = {
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for state, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is made and registered as the checkpoint folder.
+    A checkpoint folder set on the running context is used next; failing
+    both, the session's warehouse folder, which a cluster keeps on shared
+    storage. No machine-local temporary folder is ever chosen here.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,9 +50,7 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="tokomart-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
