@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tokomart.functions.calendar_keys import day_key
 from tokomart.functions.keys import version_key
+from tokomart.sources.storage import ensure_checkpoint_dir
 
 # Sentinel end of an open version, as the BI tool expects a value.
 OPEN_END = "9999-12-31 00:00:00"
@@ -27,18 +28,44 @@ def _order(columns: list[tuple[str, str]]) -> list[Column]:
     return out
 
 
+def number_rows(df: DataFrame, order: list[tuple[str, str]], key: str,
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows 1, 2, ... in ``order`` without sending them to one task.
+
+    Rows are range-partitioned on the order and numbered inside each
+    partition; each partition's offset is the row count of the partitions
+    before it, from a table with one row per partition (a bound set by the
+    partition count, not by the data), which is broadcast back. The ranged
+    rows are checkpointed to the session's checkpoint folder on the way.
+    """
+    cols = _order(order)
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    ensure_checkpoint_dir(spark)
+    # Range bounds come from a sample; checkpointing fixes the partitions so the
+    # row numbers and the partition sizes below describe the same rows.
+    ranged = df.repartitionByRange(n, *cols).checkpoint(eager=True) \
+        .withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_in_part", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
+                           .alias("_offset"))
+    return local.join(F.broadcast(offsets), "_part") \
+        .withColumn(key, (F.col("_offset") + F.col("_in_part")).cast("long")) \
+        .drop("_part", "_in_part", "_offset")
+
+
 def number_members(df: DataFrame, columns: list[str], key: str,
                    order: list[tuple[str, str]] | None = None) -> DataFrame:
     """Distinct values of ``columns`` numbered 1, 2, ... in ascending order.
 
     NULL counts as a value and sorts last; text compares by code point. The
-    distinct is a partial-then-final hash aggregate; only its result, one row
-    per member, reaches the single-partition numbering window.
+    distinct is a partial-then-final hash aggregate, and the numbering is
+    spread over tasks, so a dimension with many members never lands in one.
     """
     order = order or [(c, "asc") for c in columns]
     members = df.select(*columns).distinct()
-    w = Window.orderBy(*_order(order))
-    return members.select(F.row_number().over(w).cast("long").alias(key), *columns)
+    return number_rows(members, order, key).select(key, *columns)
 
 
 def extend_members(existing: DataFrame, df: DataFrame, columns: list[str], key: str,
@@ -57,10 +84,8 @@ def extend_members(existing: DataFrame, df: DataFrame, columns: list[str], key:
         cond = part if cond is None else cond & part
     new = members.join(existing.select(*columns), cond, "left_anti")
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_top"))
-    w = Window.orderBy(*_order(order))
-    numbered = new.select(F.row_number().over(w).cast("long").alias("_n"), *columns) \
-        .crossJoin(F.broadcast(top)) \
-        .select((F.col("_top") + F.col("_n")).alias(key), *columns)
+    numbered = number_rows(new, order, "_new_rank").crossJoin(F.broadcast(top)) \
+        .select((F.col("_top") + F.col("_new_rank")).alias(key), *columns)
     return existing.select(key, *columns).unionByName(numbered)
 
 

@@ -52,21 +52,18 @@ def _ts(value: dt.datetime | str):
 def single_keys(source: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split a source into rows whose key occurs once and the repeated keys.
 
-    NULL keys are dropped. The count per key is a window over a shuffle on
-    the key, so no key's rows ever meet in one task unless they share it.
+    NULL keys are dropped. Rows per key are counted with map-side partial
+    aggregation, so a key repeated many times is summed before any shuffle;
+    the rows are then kept by a semi join, which adaptive execution can split
+    if one key is large.
     """
-    counted = source.filter(F.col(key).isNotNull()) \
-        .withColumn("_n", F.count(F.lit(1)).over(_by(key)))
-    once = counted.filter(F.col("_n") == 1).drop("_n")
-    repeated = counted.filter(F.col("_n") > 1).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    keyed = source.filter(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    once = keyed.join(counts.filter(F.col("rows") == 1).select(key), key, "left_semi")
+    repeated = counts.filter(F.col("rows") > 1)
     return once, repeated
 
 
-def _by(key: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(key)
-
-
 def _empty_history(source: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     fields = [source.schema[c] for c in columns]
     schema = T.StructType(fields + [T.StructField("valid_from", T.TimestampNTZType()),

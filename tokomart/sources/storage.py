@@ -53,6 +53,16 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder, set under the shared root if it has none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = os.path.join(shared_root(spark), "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run, under the shared root."""
     return os.path.join(shared_root(spark), "tokomart", f"{name}-{uuid.uuid4().hex[:12]}")

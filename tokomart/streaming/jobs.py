@@ -18,7 +18,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,9 +111,8 @@ def latest_in_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     usable = cleaning.kept_bookings(batch).filter(~basket.is_malformed("product_metadata")) \
         .dropDuplicates(["booking_id", "ingested_at"])
-    w = Window.partitionBy("booking_id")
-    latest = usable.withColumn("_last", F.max("ingested_at").over(w)) \
-        .filter(F.col("ingested_at") == F.col("_last")).drop("_last")
+    last = usable.groupBy("booking_id").agg(F.max("ingested_at").alias("ingested_at"))
+    latest = usable.join(last, ["booking_id", "ingested_at"], "left_semi")
     versions = latest.select("booking_id", "ingested_at")
     lines = cleaning.clean_transactions(latest, extra=("ingested_at",)).lines \
         .filter(F.col("is_payment_success")).select(*UPSERT_COLUMNS)
@@ -191,9 +190,10 @@ def hourly_streams(spark: SparkSession, landing_dir: str, paths: StreamPaths,
 
 
 def _latest_per_key(df: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy(key)
-    return df.withColumn("_last", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("_last")) \
-        .drop("_last", BATCH)
+    """The row of the last batch that wrote each key (one per key and batch)."""
+    values = [c for c in df.columns if c not in (key, BATCH)]
+    last = df.groupBy(key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return last.select(key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def hourly_revenue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -235,9 +235,10 @@ def dedup_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
 def first_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per booking: its earliest landed row as written by the stream."""
     rows = read_batches(spark, paths.table("first_arrivals"))
-    w = Window.partitionBy("booking_id").orderBy(F.col("ingested_at"), F.col(BATCH))
-    return rows.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1) \
-        .select(*DEDUP_COLUMNS)
+    others = [c for c in DEDUP_COLUMNS if c != "booking_id"]
+    first = rows.groupBy("booking_id").agg(
+        F.min_by(F.struct(*others), F.struct("ingested_at", BATCH)).alias("_v"))
+    return first.select("booking_id", *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
 # Late rows to a side table.
