@@ -80,15 +80,16 @@ class RunOptions:
 
 
 def _write_stage(spark: SparkSession, root: str, opts: RunOptions,
-                 jobs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+                 jobs: dict[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Write independent tables concurrently and read each one back.
 
     Each write is its own Spark job; submitting them from several driver
     threads lets the scheduler run them side by side instead of leaving cores
-    idle while one small job finishes.
+    idle while one small job finishes. A table may be given as a function
+    that builds its DataFrame, when building it already runs Spark jobs.
     """
-    def one(name: str, df: DataFrame) -> None:
-        write_table(df, root, name)
+    def one(name: str, df: DataFrame | Callable[[], DataFrame]) -> None:
+        write_table(df if isinstance(df, DataFrame) else df(), root, name)
         if opts.on_table_written is not None and name in WAREHOUSE_TABLES:
             opts.on_table_written(name)
 
@@ -130,16 +131,18 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
     c_run = history.customer_history(prev_c, customer_ods, as_of)
     p_run = history.product_history(prev_p, product_ods, as_of)
     if opts.stable_promo_keys and previous_root:
-        promo_df = dimensions.dim_promo_extended(read_table(spark, previous_root, "dim_promo"), lines)
+        def promo_df():
+            return dimensions.dim_promo_extended(read_table(spark, previous_root, "dim_promo"), lines)
     else:
-        promo_df = dimensions.dim_promo(lines)
+        def promo_df():
+            return dimensions.dim_promo(lines)
     t.update(_write_stage(spark, root, opts, {
         "customer_snapshot": c_run.history,
         "customer_set_aside": c_run.set_aside,
         "product_snapshot": p_run.history,
         "product_set_aside": p_run.set_aside,
-        "dim_device": dimensions.dim_device(customer_ods),
-        "dim_payment": dimensions.dim_payment(lines),
+        "dim_device": lambda: dimensions.dim_device(customer_ods),
+        "dim_payment": lambda: dimensions.dim_payment(lines),
         "dim_promo": promo_df,
     }))
 
