@@ -171,9 +171,12 @@ def delete_insert(existing: DataFrame, batch: DataFrame,
     """Stored rows whose keys occur in the batch are replaced by the batch.
 
     A NULL key equals nothing, so such stored rows stay; the whole batch is
-    appended, duplicates included.
+    appended, duplicates included. A load's batch is usually small next to
+    the stored fact, so its keys are broadcast when their counted size
+    allows, and the stored fact is filtered where it lies, without a shuffle.
     """
-    survivors = existing.join(batch.select(*keys), list(keys), "left_anti")
+    batch_keys = broadcast_if_small(batch.select(*keys).dropna().distinct())
+    survivors = existing.join(batch_keys, list(keys), "left_anti")
     return survivors.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS))
 
 

@@ -169,6 +169,8 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
         lookback = opts.lookback_hours if opts.fact_load == "lookback" else None
         first = facts.candidate_bound(mark, lookback)
         batch = rows(facts.lines_from_hour(lines, first)).filter(F.col("fk_date") >= first)
+        # Staged first: the batch is computed once, and its size is then known.
+        batch = _write_stage(spark, root, opts, {"fact_batch": batch.select(*facts.FACT_COLUMNS)})["fact_batch"]
         keys = facts.REPLACE_KEYS if lookback is None else ("booking_id",)
         fact = facts.delete_insert(existing, batch, keys)
     _write_stage(spark, root, opts, {"fact_sales": fact.select(*facts.FACT_COLUMNS)})

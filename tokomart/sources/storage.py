@@ -1,7 +1,7 @@
 """Warehouse storage: one folder per layer, one Parquet table per folder.
 
 A warehouse is a root folder with the layers ``ods``, ``snapshots``,
-``marts`` and ``quarantine``. Jobs never modify a table in place: a refresh
+``marts``, ``quarantine`` and ``staging`` (a load's batch before it is merged). Jobs never modify a table in place: a refresh
 reads one root and writes another, so a failed run leaves the old one whole.
 Scratch and state live under the shared folder the session names in
 ``spark.checkpoint.dir``.
@@ -15,7 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-LAYERS = ("ods", "snapshots", "marts", "quarantine")
+LAYERS = ("ods", "snapshots", "marts", "quarantine", "staging")
 
 # Layer of every table the warehouse writes.
 TABLE_LAYER = {
@@ -34,6 +34,7 @@ TABLE_LAYER = {
     "malformed_baskets": "quarantine",
     "customer_set_aside": "quarantine",
     "product_set_aside": "quarantine",
+    "fact_batch": "staging",
 }
 
 
