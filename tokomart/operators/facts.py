@@ -57,16 +57,16 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
     """Left join on ``key`` with each hot key split over ``salts`` tasks.
 
     A hot key's left rows get a salt from a hash of their content (the same
-    salt on every retry); its right rows are copied once per salt. Other keys
-    keep salt 0 and join as usual.
+    salt on every retry); its right rows are copied once per salt. Left rows
+    with a NULL key match nothing, so they are spread the same way with no
+    copies on the right. Other keys keep salt 0 and join as usual.
     """
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    spread = is_hot | F.col(key).isNull()
     content = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(salts))).otherwise(F.lit(0)))
+    salted_left = left.withColumn("_salt", F.when(spread, F.pmod(content, F.lit(salts))).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt", F.explode(copies))
+    salted_right = right.withColumn("_salt", F.explode(copies)) if hot else right.withColumn("_salt", F.lit(0))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
 
 
@@ -123,6 +123,7 @@ def fact_rows(lines: DataFrame, customer_ods: DataFrame, dim_customer: DataFrame
     """
     paid = lines.filter(F.col("is_payment_success"))
     hot = hot_keys(paid, "customer_id", hot_share) if hot_share else []
+    hot_products = hot_keys(paid, "product_id", hot_share) if hot_share else []
     promo = dim_promo.select("promo_code", F.col("sk_promo").alias("fk_promo"))
     payment = dim_payment.select("payment_method", "is_payment_success",
                                  F.col("sk_payment").alias("fk_payment"))
@@ -130,8 +131,9 @@ def fact_rows(lines: DataFrame, customer_ods: DataFrame, dim_customer: DataFrame
         promo = broadcast_if_small(promo)
         payment = broadcast_if_small(payment)
     customers = customer_lookup(customer_ods, dim_customer, dim_device, broadcast_codes)
-    joined = (salted_left_join(paid, customers, "customer_id", hot)
-              .join(product_lookup(dim_product, product_versions), "product_id", "left")
+    joined = salted_left_join(paid, customers, "customer_id", hot)
+    joined = (salted_left_join(joined, product_lookup(dim_product, product_versions), "product_id",
+                               hot_products)
               .join(promo, "promo_code", "left")
               .join(payment, ["payment_method", "is_payment_success"], "left"))
     return joined.select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tokomart.functions.calendar_keys import age_band, calendar_parts, completed_years
 from tokomart.functions.text import NO_CODE
+from tokomart.operators.facts import hot_keys, salted_left_join
 from tokomart.plans import scenarios
 from tokomart.sources.storage import read_table
 
@@ -50,17 +51,20 @@ class Star:
         return df.withColumns({n: parts[n] for n in ("year", "month", "hour", "day_name",
                                                       "is_weekend", "date_day")})
 
+    def _lookup(self, df: DataFrame, dim: DataFrame, key: str, fk: str, cols) -> DataFrame:
+        """Left-join a versioned dimension, splitting hot and NULL keys over tasks."""
+        d = dim.select(F.col(key).alias(fk), *cols)
+        return salted_left_join(df, d, fk, hot_keys(df, fk))
+
     def with_customer(self, df: DataFrame | None = None, *cols: str) -> DataFrame:
         df = self.fact if df is None else df
         cols = cols or ("customer_id", "home_location", "gender", "fk_birth_date")
-        c = self.dim_customer.select(F.col("sk_customer").alias("fk_customer"), *cols)
-        return df.join(c, "fk_customer", "left")
+        return self._lookup(df, self.dim_customer, "sk_customer", "fk_customer", cols)
 
     def with_product(self, df: DataFrame | None = None, *cols: str) -> DataFrame:
         df = self.fact if df is None else df
         cols = cols or ("product_id", "master_category", "sub_category", "article_type", "season")
-        p = self.dim_product.select(F.col("sk_product").alias("fk_product"), *cols)
-        return df.join(p, "fk_product", "left")
+        return self._lookup(df, self.dim_product, "sk_product", "fk_product", cols)
 
     def with_code(self, dim: DataFrame, key: str, fk: str, *cols: str,
                   df: DataFrame | None = None) -> DataFrame:
