@@ -17,11 +17,11 @@ from tokomart.sources.storage import shared_root
 from tokomart.streaming import jobs
 
 
-@pytest.fixture(scope="module")
-def landed(spark, sf0001):
-    """The small feed cut by landing time into six files."""
+@pytest.fixture(scope="module", params=["sf0001", "odd"])
+def landed(spark, request):
+    """A small feed cut by landing time into six files: plain, and with odd rows."""
     root = os.path.join(shared_root(spark), "tests", f"landing-{uuid.uuid4().hex[:8]}")
-    feed = read_feed(spark, sf0001, "transaction_feed")
+    feed = read_feed(spark, request.getfixturevalue(request.param), "transaction_feed")
     feed.repartitionByRange(6, "ingested_at").write.parquet(root)
     return feed, root
 
