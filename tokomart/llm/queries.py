@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokomart.llm import chat, decontamination, language, packing, privacy, sharding, simhash, toxicity, vectors
+from tokomart.llm import chat, decontamination, language, packing, privacy, repeats, sharding, simhash, toxicity, vectors
 
 SHARDS = 24
 
@@ -113,3 +113,9 @@ def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding at a cosine of 0.9 or more."""
     return vectors.similar_vectors(_read(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier document has."""
+    left = repeats.without_repeats(_read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
