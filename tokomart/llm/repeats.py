@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,33 +26,39 @@ from tokomart.llm.words import ranges, slices
 
 #: Bytes whose hashes decide where a string goes.
 GRAM = 12
-#: Bytes of text that one task cuts at a time, and that one part receives about.
-SLICE_BYTES, PART_BYTES = 8_000_000, 6_000_000
+#: Bytes of text that one task cuts at a time, and that one part stands for about.
+SLICE_BYTES, PART_BYTES = 4_000_000, 4_000_000
 #: Eight-byte words by which suffixes are compared; a longer repeat comes out as overlapping ones.
 SORTED_WORDS = 8
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
 
 
 @functools.lru_cache(1)
-def byte_values() -> np.ndarray:
-    return np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
+def factors() -> tuple[np.ndarray, np.ndarray]:
+    """Random values of the bytes and odd factors of the steps by which hashes grow."""
+    random = np.random.default_rng(5)
+    return random.integers(0, 2**64, 256, np.uint64), random.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
 
-class Hashes:
-    """Hashes of any substrings of a text, from running sums."""
+def window_hashes(text: np.ndarray, widths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """Hashes of all windows of each width, from narrow to wide; none for a text that is too short."""
+    values, steps = factors()
+    value, done, level = values[text], 1, 0
+    for width in widths:
+        while done < width:
+            step = min(done, width - done)
+            value = value[:-step] * steps[level] + value[step:]
+            done, level = done + step, level + 1
+        yield (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
 
-    def __init__(self, text: np.ndarray):
-        powers = np.full(len(text) + 1, BASE, np.uint64)
-        inverse = np.full(len(text) + 1, INVERSE, np.uint64)
-        powers[:1] = inverse[:1] = 1
-        self.inverse = np.cumprod(inverse, dtype=np.uint64)
-        self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(byte_values()[text] * np.cumprod(powers, dtype=np.uint64)[:-1], dtype=np.uint64, out=self.sums[1:])
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        mixed = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
-        return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+def shrunk(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: differences, their bytes by place, compressed."""
+    steps = np.diff(numbers, prepend=0).astype("<i8")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 3)
+
+
+def restored(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0])
 
 
 def lowest_around(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,29 +71,38 @@ def lowest_around(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def segments(text: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, length, document and deciding hash of each segment of texts that follow each other.
+class Segments(NamedTuple):
+    start: np.ndarray
+    length: np.ndarray
+    document: np.ndarray
+    #: The smallest hash of a substring, which decides the part.
+    decides: np.ndarray
+    #: Equal for equal segments.
+    content: np.ndarray
+
+
+def segments(text: np.ndarray, ends: np.ndarray, least: int) -> Segments:
+    """Segments of texts that follow each other, the texts ending at ``ends``.
 
     Every string of ``least`` bytes within a text lies in exactly one segment.
+    A segment is shorter than twice that, so its first and its last such string
+    and its length stand for its whole content.
     """
-    value = byte_values()[text]
-    for n in (1, 2, 4):
-        value = value[:-n] * np.uint64(BASE) + value[n:]
-    value = value[:-4] * np.uint64(BASE) + value[4:]  # two runs of 8 bytes, 4 apart: 12 in all
-    gram = ((value ^ value >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
-    lowest = lowest_around(gram, least - GRAM + 1)
+    if len(text) < least:
+        return Segments(*[np.zeros(0, np.int64)] * 5)
+    gram, whole = window_hashes(text, (GRAM, least))
+    lowest = lowest_around((gram >> np.uint64(32)).astype(np.uint32), least - GRAM + 1)
     document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(lowest)]
-    inside = np.arange(len(lowest)) + least <= ends[document]
-    new = np.ones(len(lowest), bool)
-    new[1:] = (lowest[1:] != lowest[:-1]) | (document[1:] != document[:-1])
-    places = np.flatnonzero(inside)
-    if not len(places):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
-    heads = np.flatnonzero(new[places])
-    starts = places[heads]
-    lasts = places[np.append(heads[1:], len(places)) - 1]
-    return starts, lasts - starts + least, document[starts], lowest[starts].astype(np.int64)
+    place = np.flatnonzero(np.arange(least, len(text) + 1) <= ends[document])
+    new = np.ones(len(place), bool)
+    new[1:] = (lowest[place[1:]] != lowest[place[:-1]]) | (document[place[1:]] != document[place[:-1]])
+    head = np.flatnonzero(new)
+    new[head[0] if len(head) else 0:] |= (np.arange(len(place)) - np.repeat(head, np.diff(np.append(head, len(place))))) % least == 0
+    head = np.flatnonzero(new)
+    start, last = place[head], place[np.append(head[1:], len(place)) - 1] if len(head) else place
+    length = last - start + least
+    content = whole[start] * np.uint64(3) + whole[last] * np.uint64(0x94D049BB133111EB) + length.astype(np.uint64)
+    return Segments(start, length, document[start], lowest[start].astype(np.int64), content)
 
 
 def _cutting(parts: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -98,30 +114,23 @@ def _cutting(parts: int, least: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 ids = batch["id"].slice(done, len(texts)).to_numpy()
                 done += len(texts)
                 raw = [t.as_buffer() or b"" for t in texts]
-                text = np.frombuffer(b"".join(raw), np.uint8)
-                ends = np.cumsum([len(t) for t in raw])
-                start, length, document, decides = segments(text, ends, least)
-                if not len(start):
-                    continue
-                _, first, kind = np.unique(Hashes(text).of(start, start + length), return_index=True, return_inverse=True)
-                part = decides % parts
-                by_part = np.argsort(part[first], kind="stable")
-                place = np.empty_like(by_part)
-                place[by_part] = np.arange(len(by_part))
-                first = first[by_part]
-                kind = place[kind]
+                text, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(t) for t in raw])
+                found = segments(text, ends, least)
+                part = found.decides % parts
+                _, first, kind = np.unique(found.content, return_index=True, return_inverse=True)
+                order = np.lexsort((first, part[first]))
+                first, kind = first[order], np.argsort(order)[kind]
                 uses = np.argsort(kind, kind="stable")
                 own = np.searchsorted(part[first], np.arange(parts + 1))
                 used = np.searchsorted(kind[uses], own)
-                within = start - np.append(0, ends)[document]
+                within = found.start - np.append(0, ends)[found.document]
                 for p in np.flatnonzero(np.diff(own)).tolist():
                     kinds, occurring = first[own[p]:own[p + 1]], uses[used[p]:used[p + 1]]
-                    body = text[ranges(start[kinds], length[kinds])].tobytes()
-                    yield pa.record_batch({
-                        "part": pa.array([p], pa.int32()), "text": pa.array([zstandard.compress(body, 3)], pa.binary()),
-                        **{name: pa.array([values.astype(np.int32 if kind_ == pa.int32() else np.int64)], pa.list_(kind_))
-                           for name, values, kind_ in (("length", length[kinds], pa.int32()), ("kind", kind[occurring] - own[p], pa.int32()),
-                                                       ("id", ids[document[occurring]], pa.int64()), ("start", within[occurring], pa.int32()))}})
+                    body = text[ranges(found.start[kinds], found.length[kinds])].tobytes()
+                    yield pa.record_batch([pa.array([p], pa.int32()), *(pa.array([data], pa.binary()) for data in (
+                        zstandard.compress(body, 3), shrunk(found.length[kinds]), shrunk(kind[occurring] - own[p]),
+                        shrunk(ids[found.document[occurring]]), shrunk(within[occurring])))],
+                        ["part", "text", "length", "kind", "id", "start"])
 
     return cut
 
@@ -170,15 +179,16 @@ def maximal_repeats(text: np.ndarray, places: np.ndarray, ends: np.ndarray, befo
 def _finding(least: int) -> Callable[[pa.Table], pa.Table]:
     """Spans of one part that also start in a document with a smaller id."""
     def find(table: pa.Table) -> pa.Table:
-        bodies = [zstandard.decompress(t) for t in table["text"].to_pylist()]
-        text = np.frombuffer(b"".join(bodies), np.uint8)
-        flat = {name: table[name].combine_chunks().flatten().to_numpy().astype(np.int64) for name in ("length", "kind", "id", "start")}
-        counts = [table[name].combine_chunks().value_lengths().to_numpy() for name in ("length", "kind")]
-        kind = flat["kind"] + np.repeat(np.cumsum(counts[0]) - counts[0], counts[1])
+        text = np.frombuffer(b"".join(map(zstandard.decompress, table["text"].to_pylist())), np.uint8)
+        columns = {name: [restored(data) for data in table[name].to_pylist()] for name in ("length", "kind", "id", "start")}
+        known = np.cumsum([0, *map(len, columns["length"])])
+        columns["kind"] = [kind + before for kind, before in zip(columns["kind"], known)]
+        flat = {name: np.concatenate(values) for name, values in columns.items()}
         stop = np.cumsum(flat["length"])
-        hashes = Hashes(text)
-        _, first, same = np.unique(hashes.of(stop - flat["length"], stop), return_index=True, return_inverse=True)
-        kind, length, begin = same[kind], flat["length"][first], (stop - flat["length"])[first]
+        whole, = window_hashes(text, (least,))
+        content = whole[stop - flat["length"]] * np.uint64(3) + whole[stop - least] * np.uint64(5) + flat["length"].astype(np.uint64)
+        _, first, same = np.unique(content, return_index=True, return_inverse=True)
+        kind, length, begin = same[flat["kind"]], flat["length"][first], (stop - flat["length"])[first]
         order = np.lexsort((flat["id"], kind))
         kind, ids, start = kind[order], flat["id"][order], flat["start"][order]
         heads = np.searchsorted(kind, np.arange(len(first)))
@@ -190,7 +200,7 @@ def _finding(least: int) -> Callable[[pa.Table], pa.Table]:
         starts = length - least + 1
         owner = np.repeat(np.arange(len(first)), starts)
         place = ranges(begin, starts)
-        grams = hashes.of(place, place + least)
+        grams = whole[place]
         by_hash = np.argsort(grams)
         equal = grams[by_hash[1:]] == grams[by_hash[:-1]]
         shared = np.zeros(len(place), bool)
@@ -242,7 +252,7 @@ def repeated_spans(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = -(-size // PART_BYTES) or 1
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text")).where("text is not null")
-    dealt = source.mapInArrow(_cutting(parts, least), "part int, text binary, length array<int>, kind array<int>, id array<bigint>, start array<int>")
+    dealt = source.mapInArrow(_cutting(parts, least), "part int, text binary, length binary, kind binary, id binary, start binary")
     return stage.keep(dealt.groupBy("part").applyInArrow(_finding(least), "id bigint, start bigint, end bigint"))
 
 
@@ -258,7 +268,7 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
         for value, found in zip(texts, spans):
-            body = value.as_buffer().to_pybytes() if value.is_valid and value.as_buffer() else b""
+            body = zstandard.decompress(value.as_buffer())
             kept, done, runs = [], 0, 0
             if found.is_valid:
                 starts, ends = (found.values.field(name).to_numpy() for name in ("start", "end"))
@@ -271,7 +281,11 @@ def without_repeats(docs: DataFrame, least: int = 50, key: str = "doc_id", text:
             rows.append({"n_bytes": len(body), "n_removed": len(body) - len(kept), "n_spans": runs, "kept": kept})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress(t.as_buffer() or b"" if t.is_valid else b"", 3) for t in texts], pa.binary())
+
     spans = repeated_spans(docs, least, key, text).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = docs.select(F.col(key), F.col(text).alias("body"))
+    rows = docs.select(F.col(key), compressed(F.col(text)).alias("body"))
     return (rows.join(spans, rows[key] == spans.id, "left").select(rows[key], cut(F.col("body"), F.col("spans")).alias("c"))
             .select(key, "c.*"))
