@@ -28,6 +28,8 @@ from tokomart.llm.words import ranges, slices
 GRAM = 12
 #: Bytes of text that one task cuts at a time, and that one part stands for about.
 SLICE_BYTES, PART_BYTES = 4_000_000, 4_000_000
+#: Windows that are hashed at a time, few enough to stay in a core's cache.
+CACHED = 1 << 15
 #: Eight-byte words by which suffixes are compared; a longer repeat comes out as overlapping ones.
 SORTED_WORDS = 8
 
@@ -39,16 +41,37 @@ def factors() -> tuple[np.ndarray, np.ndarray]:
     return random.integers(0, 2**64, 256, np.uint64), random.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 
 
-def window_hashes(text: np.ndarray, widths: tuple[int, ...]) -> Iterator[np.ndarray]:
+def window_hashes(text: np.ndarray, widths: tuple[int, ...]) -> list[np.ndarray]:
     """Hashes of all windows of each width, from narrow to wide; none for a text that is too short."""
     values, steps = factors()
-    value, done, level = values[text], 1, 0
-    for width in widths:
-        while done < width:
-            step = min(done, width - done)
-            value = value[:-step] * steps[level] + value[step:]
-            done, level = done + step, level + 1
-        yield (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    result = [np.empty(max(0, len(text) - width + 1), np.uint64) for width in widths]
+    for first in range(0, len(text), CACHED):
+        value, done, level = values[text[first:first + CACHED + widths[-1] - 1]], 1, 0
+        for width, hashes in zip(widths, result):
+            while done < width:
+                step = min(done, width - done)
+                value = value[:-step] * steps[level] + value[step:]
+                done, level = done + step, level + 1
+            own = value[:CACHED]
+            hashes[first:first + len(own)] = (own ^ own >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return result
+
+
+def repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once. A table of last places leaves few to sort."""
+    slot = (hashes >> np.uint64(40)).astype(np.int64)
+    last = np.zeros(1 << 24, np.int32)
+    every = np.arange(len(hashes), dtype=np.int32)
+    last[slot] = every
+    shadowed = last[slot] != every
+    maybe = shadowed.copy()
+    maybe[last[slot[shadowed]]] = True
+    places = np.flatnonzero(maybe)
+    order = places[np.argsort(hashes[places])]
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    result = np.zeros(len(hashes), bool)
+    result[order[1:][equal]] = result[order[:-1][equal]] = True
+    return result
 
 
 def shrunk(numbers: np.ndarray) -> bytes:
@@ -200,11 +223,7 @@ def _finding(least: int) -> Callable[[pa.Table], pa.Table]:
         starts = length - least + 1
         owner = np.repeat(np.arange(len(first)), starts)
         place = ranges(begin, starts)
-        grams = whole[place]
-        by_hash = np.argsort(grams)
-        equal = grams[by_hash[1:]] == grams[by_hash[:-1]]
-        shared = np.zeros(len(place), bool)
-        shared[by_hash[1:][equal]] = shared[by_hash[:-1][equal]] = True
+        shared = repeated(whole[place])
         owner, place = owner[shared], place[shared]
         if len(place):
             before = np.where(place > begin[owner], text[place - 1].astype(np.int64), -1)
