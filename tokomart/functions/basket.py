@@ -3,9 +3,8 @@
 A basket arrives as Python-style text such as
 ``[{'product_id': 10, 'quantity': 2, 'item_price': 170000}]``. Every single
 quote is swapped for a double quote and the result must be JSON. Validity is
-decided by a strict parse into a VARIANT; the items are read with
-``from_json`` into text fields and then cast, all with built-in expressions
-and no Python.
+decided over the whole text; the items are read with ``from_json`` into text
+fields and then cast, all with built-in expressions and no Python.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 
 ITEM_FIELDS = ("product_id", "quantity", "item_price")
 
-# JSON whitespace, for finding the first and last significant character.
+# JSON whitespace, for finding the first significant character.
 _JSON_SPACE = " \t\n\r"
 
-# Opening character of a JSON text and the character that must close it.
-_CLOSERS = {"[": "]", "{": "}", '"': '"'}
+_CHECKED = "v string, broken string"
 
 
 def json_text(raw: Column | str) -> Column:
@@ -29,20 +27,20 @@ def json_text(raw: Column | str) -> Column:
 
 
 def parse(raw: Column | str) -> Column:
-    """VARIANT of the quote-swapped text; NULL when it is not one JSON value.
+    """The quote-swapped text; NULL when it is not exactly one JSON value.
 
-    The variant parser stops after the first complete value, so text that
-    continues past a closed array or object is caught by checking that the
-    last significant character closes the first one.
+    The parser stops at the end of the first value it expects, so the text is
+    read as the field of an object and again as the only element of an array in
+    one. Text that closes the first early or goes on behind its value is broken
+    in at least one of them.
     """
     text = json_text(raw)
-    body = F.btrim(text, F.lit(_JSON_SPACE))
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
-    closed = F.lit(True)
-    for opener, closer in _CLOSERS.items():
-        closed = F.when(first == opener, (last == closer) & (F.length(body) > 1)).otherwise(closed)
-    return F.when(closed, F.try_parse_json(text))
+    sound = F.length(F.btrim(text, F.lit(_JSON_SPACE))) > 0
+    for before, after in (('{"v":', "}"), ('{"v":[', "]}")):
+        read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), _CHECKED,
+                           {"columnNameOfCorruptRecord": "broken"})
+        sound = sound & read.getField("broken").isNull()
+    return F.when(sound, text)
 
 
 def is_malformed(raw: Column | str, parsed: Column | None = None) -> Column:
@@ -54,7 +52,7 @@ def is_malformed(raw: Column | str, parsed: Column | None = None) -> Column:
 
 # Item fields as delivered: numbers, numeric text or missing. Reading each as
 # text keeps whatever was delivered; the typed casts come after.
-RAW_ITEMS = "array<struct<product_id:string,quantity:string,item_price:string>>"
+RAW_ITEM = "product_id string, quantity string, item_price string"
 
 
 def _first_char(raw: Column) -> Column:
@@ -69,14 +67,18 @@ def is_array(raw: Column | str, parsed: Column | None = None) -> Column:
 
 
 def raw_items(raw: Column | str, parsed: Column | None = None) -> Column:
-    """The basket's elements with their fields as text; NULL unless a JSON array."""
+    """The basket's elements with their fields as text; NULL unless a JSON array.
+
+    Every element counts: one that is not an object has NULL fields.
+    """
     c = F.col(raw) if isinstance(raw, str) else raw
-    return F.when(is_array(c, parsed), F.from_json(json_text(c), RAW_ITEMS))
+    elements = F.when(is_array(c, parsed), F.from_json(json_text(c), "array<string>"))
+    return F.transform(elements, lambda element: F.from_json(element, RAW_ITEM))
 
 
 def whole_number(text: Column, typ: str) -> Column:
-    """Numeric text rounded half to even and cast: '7' gives 7, '1.6' gives 2."""
-    return F.bround(text.try_cast("decimal(38,6)"), 0).cast(typ)
+    """Numeric text rounded half to even: '7' gives 7, '1.6' gives 2, out of range gives NULL."""
+    return F.bround(text.try_cast("decimal(38,6)"), 0).try_cast(typ)
 
 
 def typed_item(item: Column) -> dict[str, Column]:

@@ -95,22 +95,25 @@ def incremental_load_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, run_series(spark, data_dir)[-1], "fact_sales")
 
 
-# Extract and as_of of each customer history run.
-REPLAY = (("customer_feed_prior", dt.datetime(2024, 1, 1)),
-          ("customer_feed", dt.datetime(2024, 2, 1)),
-          ("customer_feed", dt.datetime(2024, 3, 1)))
+# Extract and as_of of each history run, the last an unchanged rerun.
+REPLAY = (("prior", dt.datetime(2024, 1, 1)), ("current", dt.datetime(2024, 2, 1)), ("current", dt.datetime(2024, 3, 1)))
 
 
-def history_replay(spark: SparkSession, data_dir: str, runs=REPLAY) -> DataFrame:
-    """Customer history after replaying the extracts, an unchanged rerun last.
+def replay_histories(spark: SparkSession, data_dir: str, root: str, runs=REPLAY) -> dict[str, DataFrame]:
+    """Customer and product history after replaying the extracts.
 
-    The history is stored after every run and the next run reads it back.
+    Each history is stored after every run and the next run reads it back.
     """
-    root = new_run_dir(spark, "history-replay")
-    previous = None
-    for i, (extract, as_of) in enumerate(runs):
-        ods = cleaning.clean_customers(read_feed(spark, data_dir, extract))
-        step = history.customer_history(previous, ods, as_of)
-        write_table(step.history, root, f"customer_snapshot_{i + 1}", "snapshots")
-        previous = read_table(spark, root, f"customer_snapshot_{i + 1}", "snapshots")
-    return previous
+    stored: dict[str, DataFrame] = {}
+    for i, (extract, as_of) in enumerate(runs, 1):
+        for feed, clean, advance in (("customer", cleaning.clean_customers, history.customer_history),
+                                     ("product", cleaning.clean_products, history.product_history)):
+            ods = clean(read_feed(spark, data_dir, f"{feed}_feed_prior" if extract == "prior" else f"{feed}_feed"))
+            write_table(advance(stored.get(feed), ods, as_of).history, root, f"{feed}_snapshot_{i}", "snapshots")
+            stored[feed] = read_table(spark, root, f"{feed}_snapshot_{i}", "snapshots")
+    return stored
+
+
+def history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history after both extracts and an unchanged rerun; the products are replayed beside it."""
+    return replay_histories(spark, data_dir, new_run_dir(spark, "history-replay"))["customer"]

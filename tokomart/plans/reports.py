@@ -148,16 +148,20 @@ def category_sales(star: Star) -> DataFrame:
     """Units and revenue by category levels, with subtotals and a grand total.
 
     The fact is first summed per leaf category, then the few leaf rows are
-    rolled up, so the fact itself is never multiplied by the rollup.
+    rolled up, so the fact itself is never multiplied by the rollup. An empty
+    fact still has its grand total.
     """
     leaf = star.with_product(None, *CATEGORY_LEVELS).groupBy(*CATEGORY_LEVELS).agg(
-        F.sum("quantity").alias("u"), F.sum("total_amount_eur").alias("r"))
-    rolled = leaf.rollup(*CATEGORY_LEVELS).agg(
+        F.sum("quantity").alias("u"), F.sum("total_amount_eur").alias("r"), F.lit(1).alias("real"))
+    spark = leaf.sparkSession
+    total_only = spark.createDataFrame([], leaf.schema).agg(*[F.first(c).alias(c) for c in leaf.columns])
+    rolled = leaf.union(total_only).rollup(*CATEGORY_LEVELS).agg(
+        F.count("real").alias("leaves"),
         (F.grouping("master_category") + F.grouping("sub_category")
          + F.grouping("article_type")).cast("int").alias("level"),
         F.sum("u").cast("long").alias("units"),
         F.coalesce(F.sum("r"), F.lit(0)).cast(MONEY).alias("revenue"))
-    return rolled.select("level", *CATEGORY_LEVELS, "units", "revenue")
+    return rolled.where("leaves > 0 or level = 3").select("level", *CATEGORY_LEVELS, "units", "revenue")
 
 
 def _top(df: DataFrame, order: list[Column], k: int, cols: list[str]) -> DataFrame:
@@ -282,9 +286,13 @@ def cohort_retention(star: Star) -> DataFrame:
     ).withColumn("retention", _share(F.col("buyers"), F.col("cohort_buyers")))
 
 
-def basket_mix(star: Star) -> DataFrame:
-    """Paid bookings by the number of distinct products in them, with units and revenue."""
-    per_order = star.with_product(None, "product_id").groupBy("booking_id").agg(
+def basket_mix(lines: DataFrame) -> DataFrame:
+    """Paid bookings by the number of distinct products in them, with units and revenue.
+
+    ``lines`` are cleaned order lines: the fact repeats a line for every version
+    of its product, which would count units several times.
+    """
+    per_order = lines.where("is_payment_success").groupBy("booking_id").agg(
         F.count_distinct("product_id").cast("int").alias("distinct_products"),
         F.sum("quantity").alias("u"), F.sum("total_amount_eur").alias("r"))
     return per_order.groupBy("distinct_products").agg(
@@ -356,7 +364,11 @@ promo_code_usage_report = _on_star(promo_code_usage)
 monthly_buyers_report = _on_star(monthly_buyers)
 revenue_reconciliation_report = _on_star(revenue_reconciliation)
 cohort_retention_report = _on_star(cohort_retention)
-basket_mix_report = _on_star(basket_mix)
+
+
+def basket_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid bookings by their number of distinct products, from all order lines."""
+    return basket_mix(read_table(spark, scenarios.full_star(spark, data_dir), "transaction_ods"))
 
 
 def payment_success_by_method_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,5 +77,5 @@ def export_marts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
             rows = export_csv(df, path, single_file=single_file)
             report.append((name, "ok", rows, None, folder_bytes(spark, path)))
         except Exception as exc:  # each failure is reported, the rest still export
-            report.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000], None))
+            report.append((name, "failed", None, f"{type(exc).__name__}: {exc}", None))
     return spark.createDataFrame(report, REPORT_SCHEMA)
