@@ -27,7 +27,7 @@ SCORE_SHARE = 0.5
 SHINGLE, OVERLAP = 5, 0.8
 #: Items with common bounds, and items that are searched for in one pass over the documents.
 BLOCK, PASS_ITEMS = 8, 20_000
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
 
 
 def plain_words(text: str | None) -> list[str]:

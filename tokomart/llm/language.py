@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokomart.llm.staging import Stage
-from tokomart.llm.words import split_words
+from tokomart.llm.words import slices, split_words
 
 #: A word is cut after so many characters, which also keeps products of probabilities above zero.
 WIDTH = 24
@@ -29,6 +29,8 @@ UNKNOWN = 1e-11
 #: Words that share one pass of array operations.
 BLOCK = 20_000
 ITERATIONS = 3
+#: Bytes of text whose words are looked at together.
+SLICE_BYTES = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Shown for texts without letters.
 UNDETERMINED = "und"
@@ -140,13 +142,16 @@ def fit(docs: DataFrame, model_path: str, text: str = "text", language: str = "l
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = split_words(pc.utf8_lower(batch["text"]))
             names = pc.dictionary_encode(batch["language"])
-            of_word = np.repeat(names.indices.to_numpy(), np.diff(words.bounds)).astype(np.int64)
-            pairs, counts = np.unique(of_word * len(words.distinct) + words.codes, return_counts=True)
-            yield pa.record_batch({"language": names.dictionary.take(pa.array(pairs // max(1, len(words.distinct)))),
-                                   "word": words.distinct.take(pa.array(pairs % max(1, len(words.distinct)))),
-                                   "n": pa.array(counts, pa.int64())})
+            done = 0
+            for texts in slices(batch["text"], SLICE_BYTES):
+                words = split_words(pc.utf8_lower(texts))
+                of_word = np.repeat(names.indices.to_numpy()[done:done + len(texts)], np.diff(words.bounds)).astype(np.int64)
+                done += len(texts)
+                pairs, counts = np.unique(of_word * len(words.distinct) + words.codes, return_counts=True)
+                yield pa.record_batch({"language": names.dictionary.take(pa.array(pairs // max(1, len(words.distinct)))),
+                                       "word": words.distinct.take(pa.array(pairs % max(1, len(words.distinct)))),
+                                       "n": pa.array(counts, pa.int64())})
 
     labelled = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     counts = stage.keep(labelled.mapInArrow(count_words, "language string, word string, n bigint")
@@ -182,8 +187,7 @@ def predict(text: Column | str, languages: list[str], probability: np.ndarray, m
     A struct of ``language`` and ``score``. A text that is null or has no
     letters, or any text if no language is known, gives ``und`` and 0.
     """
-    @F.arrow_udf("struct<language:string,score:double>")
-    def of(texts: pa.Array) -> pa.Array:
+    def judged(texts: pa.Array) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
         lettered = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
         likelihood = np.zeros((len(words.distinct), len(languages)))
@@ -204,4 +208,8 @@ def predict(text: Column | str, languages: list[str], probability: np.ndarray, m
                                            pa.array(np.where(known, odds.max(axis=1) / odds.sum(axis=1), 0.0))],
                                           ["language", "score"])
 
+    @F.arrow_udf("struct<language:string,score:double>")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judged(part) for part in slices(texts, SLICE_BYTES)] or [judged(texts)])
+
     return of(F.col(text) if isinstance(text, str) else text)

@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tokomart.llm.words import ranges, split_words
+from tokomart.llm.words import ranges, slices, split_words
 
 #: What the vocabulary splits a word into before merging.
 PIECE = r"('s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+)"
 #: Words that need no Unicode normalisation and hold no NUL byte.
 PLAIN = r"^[\x01-\x7e\x{a1}-\x{ff}]*$"
+#: Bytes of text whose distinct words are encoded together.
+SLICE_BYTES = 12_000_000
 #: Marks the end of a piece for the merges; plain words never hold it.
 END = "\0"
 
@@ -86,10 +88,10 @@ def word_encoder(path: str) -> WordEncoder:
 
 def token_ids(texts: pa.Array, path: str, end_id: int):
     """The ids of each text, closed by ``end_id``, as little-endian 32-bit arrays. Null counts as empty."""
-    words = split_words(texts)
-    ids, counts = word_encoder(path).encode(words.distinct)
-    ids, starts = ids.astype("<u4"), np.cumsum(counts) - counts
-    for i in range(len(texts)):
-        codes = words.codes[words.bounds[i]:words.bounds[i + 1]]
-        lengths = counts[codes]
-        yield np.append(ids[ranges(starts[codes], lengths)], np.uint32(end_id))
+    for part in slices(texts, SLICE_BYTES):
+        words = split_words(part)
+        ids, counts = word_encoder(path).encode(words.distinct)
+        ids, starts = ids.astype("<u4"), np.cumsum(counts) - counts
+        for i in range(len(part)):
+            codes = words.codes[words.bounds[i]:words.bounds[i + 1]]
+            yield np.append(ids[ranges(starts[codes], counts[codes])], np.uint32(end_id))
