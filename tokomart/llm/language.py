@@ -187,16 +187,22 @@ def predict(text: Column | str, languages: list[str], probability: np.ndarray, m
     A struct of ``language`` and ``score``. A text that is null or has no
     letters, or any text if no language is known, gives ``und`` and 0.
     """
+    recent = {"words": pa.array([], pa.string()), "likelihood": np.zeros((0, len(languages)))}  # of the slice before
+
     def judged(texts: pa.Array) -> pa.Array:
         words = split_words(pc.utf8_lower(texts))
         lettered = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)
         likelihood = np.zeros((len(words.distinct), len(languages)))
-        numbers = np.flatnonzero(lettered)
+        place = pc.fill_null(pc.index_in(words.distinct, recent["words"]), -1).to_numpy()
+        repeated = np.flatnonzero(lettered & (place >= 0))
+        likelihood[repeated] = recent["likelihood"][place[repeated]]
+        numbers = np.flatnonzero(lettered & (place < 0))
         parts, owner = word_parts(words.distinct.take(pa.array(numbers)).to_pylist())
         for first in range(0, len(parts), BLOCK):
             lattice = Lattice(parts[first:first + BLOCK], vocabulary(model_path))
             value = np.log(lattice.forward(probability)[lattice.lengths, np.arange(len(lattice.order))])
             np.add.at(likelihood, numbers[owner[first + lattice.order]], value)
+        recent.update(words=words.distinct, likelihood=likelihood)
         document = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
         known = np.bincount(document, lettered[words.codes], len(texts)) > 0
         known &= bool(languages)
