@@ -18,6 +18,16 @@ from tokomart.llm.staging import Stage
 LANGUAGE_SCORE = 0.5
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``rejected``.
+
+    The ids are stored first, so that Spark knows their size: where they are few
+    enough to broadcast, the texts are not shuffled.
+    """
+    ids = Stage(docs.sparkSession, "rejected").keep(rejected.select("doc_id").distinct())
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text has letters and one likely language."""
     model_path = queries.tokenizer("piece_bpe_32k.model")
@@ -30,13 +40,13 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group within three fingerprint bits."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontamination.find_test_items(docs, queries.benchmark_items(spark, sf_dir))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks)
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
