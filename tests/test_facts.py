@@ -37,7 +37,7 @@ def test_incremental_uses_a_strict_mark(spark):
     stored = fact(spark, [("b1", 10, "p", "1.00")])
     rows = fact(spark, [("b1", 10, "p", "1.00"), ("b2", 10, "p", "2.00"), ("b3", 11, "p", "3.00"),
                         ("b4", None, "p", "4.00")])
-    out, mark = facts.incremental_rows(stored, rows)
+    out, mark = facts.incremental_rows(stored, lambda first: rows)
     assert mark == 10
     assert keyed(out) == [("b1", 10, "p", "1.00"), ("b3", 11, "p", "3.00")]
 
@@ -45,7 +45,7 @@ def test_incremental_uses_a_strict_mark(spark):
 def test_lookback_replaces_whole_bookings(spark):
     stored = fact(spark, [("b1", 30, "old", "1.00"), ("b9", 2, "p", "9.00")])
     rows = fact(spark, [("b1", 30, "new", "1.00"), ("b2", 7, "p", "2.00"), ("b3", 5, "p", "3.00")])
-    out, mark = facts.incremental_rows(stored, rows, lookback_hours=24)
+    out, mark = facts.incremental_rows(stored, lambda first: rows, lookback_hours=24)
     assert mark == 30
     assert keyed(out) == [("b1", 30, "new", "1.00"), ("b2", 7, "p", "2.00"), ("b9", 2, "p", "9.00")]
 
@@ -53,10 +53,10 @@ def test_lookback_replaces_whole_bookings(spark):
 def test_empty_or_undated_fact_means_full_load(spark):
     rows = fact(spark, [("b1", 1, "p", "1.00")])
     empty = fact(spark, [])
-    out, mark = facts.incremental_rows(empty, rows)
+    out, mark = facts.incremental_rows(empty, lambda first: rows)
     assert mark is None and keyed(out) == keyed(rows)
     undated = fact(spark, [("b0", None, "p", "1.00")])
-    out, mark = facts.incremental_rows(undated, rows)
+    out, mark = facts.incremental_rows(undated, lambda first: rows)
     assert mark is None and keyed(out) == keyed(rows)
 
 

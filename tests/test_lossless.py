@@ -60,11 +60,10 @@ def test_basket_mix_counts_paid_lines_once(spark):
 
 
 def test_category_sales_of_an_empty_fact_is_a_grand_total(spark):
-    class Empty:
-        def with_product(self, *_):
-            return spark.createDataFrame([], "master_category string, sub_category string, article_type string, quantity int, total_amount_eur decimal(18,2)")
-
-    assert [(r.level, r.units, r.revenue) for r in reports.category_sales(Empty()).collect()] == [(3, None, 0)]
+    fact = spark.createDataFrame([], "fk_product string, quantity int, total_amount_eur decimal(18,2)")
+    products = spark.createDataFrame([], "sk_product string, master_category string, sub_category string, article_type string")
+    empty = reports.Star(fact, None, products, None, None, None)
+    assert [(r.level, r.units, r.revenue) for r in reports.category_sales(empty).collect()] == [(3, None, 0)]
 
 
 def test_replay_keeps_products_too(spark, sf0001, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -54,3 +55,18 @@ def test_fact_plan_has_no_python_and_no_cartesian(spark, star_root):
 def test_reports_stay_on_the_jvm(spark, star_root, report):
     p = plan(report(reports.Star.stored(spark, star_root)))
     assert not any(n in p for n in PYTHON_NODES + ("CartesianProduct",))
+
+
+SUMS = {"fk_product", "quantity", "total_amount_eur"}
+
+
+@pytest.mark.parametrize("report,columns,scans", [
+    (reports.category_sales, SUMS, 1), (reports.top_products, SUMS, 1), (reports.top_article_types, SUMS, 1),
+    (reports.seasonal_demand, SUMS, 1), (reports.device_share, {"fk_customer", "fk_device"}, 1),
+    (reports.regional_sales, {"fk_customer", "booking_id", "total_amount_eur"}, 1),
+    (reports.customer_demographics, {"fk_customer", "booking_id", "fk_date", "total_amount_eur"}, 1),
+    (reports.payment_by_age, {"fk_customer", "booking_id", "fk_date", "fk_payment"}, 1)])
+def test_reports_read_only_their_columns_of_the_fact(spark, star_root, report, columns, scans):
+    p = plan(report(reports.Star.stored(spark, star_root)))
+    read = [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"FileScan parquet \[([^\]]*)\]", p)]
+    assert [r for r in read if r & {"fk_customer", "fk_product"}] == [columns] * scans

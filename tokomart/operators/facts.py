@@ -17,6 +17,8 @@ and appends all candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,60 +30,55 @@ FACT_COLUMNS = (
     "promo_amount_eur", "total_amount_idr", "shipment_fee_idr", "promo_amount_idr",
 )
 
-# Largest row count of a dimension that is sent whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 REPLACE_KEYS = ("booking_id", "fk_product")
 
-# A buyer whose share of the order lines may exceed this is treated as hot.
-HOT_SHARE = 0.02
 
-# Number of ways a hot buyer's lines are split in the customer join.
-HOT_SALTS = 32
+def tasks(df: DataFrame) -> int:
+    """Number of tasks that a shuffle of this session deals rows to."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys that may hold more than ``share`` of the rows, from one pass.
+def hot_keys_by_column(df: DataFrame, keys: tuple[str, ...], share: float | None = None) -> dict[str, list]:
+    """Per column, the keys that may hold more than ``share`` of the rows, from one pass.
 
-    Spark's frequent-items sketch keeps at most about 1/share candidates per
-    task, so the list returned to the driver is bounded by the threshold, not
-    by the data. It may hold a few keys below the threshold, never misses one
-    above it; salting a key that is not hot only costs a little replication.
+    The share is by default what two tasks of a shuffle handle. Spark's
+    frequent-items sketch keeps at most about 1/share candidates per task, so
+    the lists returned to the driver are bounded by the threshold, not by the
+    data. They may hold a few keys below the threshold, never miss one above
+    it; salting a key that is not hot only costs a little replication.
     """
-    found = df.select(key).stat.freqItems([key], share).first()
-    return [k for k in (found[0] or []) if k is not None]
+    share = share or min(0.5, max(2 / tasks(df), 0.0002))
+    found = df.select(*keys).stat.freqItems(list(keys), share).first()
+    return {key: [k for k in (values or []) if k is not None] for key, values in zip(keys, found)}
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
-                     salts: int = HOT_SALTS) -> DataFrame:
-    """Left join on ``key`` with each hot key split over ``salts`` tasks.
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+    """The hot keys of one column."""
+    return hot_keys_by_column(df, (key,), share)[key]
 
-    A hot key's left rows get a salt from a hash of their content (the same
-    salt on every retry); its right rows are copied once per salt. Left rows
-    with a NULL key match nothing, so they are spread the same way with no
-    copies on the right. Other keys keep salt 0 and join as usual.
+
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list,
+                     salts: int | None = None, spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """Left join on ``key`` with each hot key split over ``salts`` tasks (half of a shuffle's).
+
+    A hot key's left rows get a salt from a hash of their columns ``spread_by``
+    (all by default; the same salt on every retry); its right rows are copied
+    once per salt. Left rows with a NULL key match nothing, so they are spread
+    the same way with no copies on the right. Other keys keep salt 0 and join
+    as usual.
     """
+    salts = salts or max(2, tasks(left) // 2)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     spread = is_hot | F.col(key).isNull()
-    content = F.xxhash64(*[F.col(c) for c in left.columns])
+    content = F.xxhash64(*[F.col(c) for c in spread_by or left.columns])
     salted_left = left.withColumn("_salt", F.when(spread, F.pmod(content, F.lit(salts))).otherwise(F.lit(0)))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.withColumn("_salt", F.explode(copies)) if hot else right.withColumn("_salt", F.lit(0))
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise a shuffle join.
-
-    Code dimensions are tiny in practice, but their size is data, so it is
-    checked rather than assumed. On stored Parquet the count reads only the
-    file footers.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def customer_lookup(customer_ods: DataFrame, dim_customer: DataFrame,
-                    dim_device: DataFrame, broadcast_devices: bool = True) -> DataFrame:
+                    dim_device: DataFrame) -> DataFrame:
     """(customer_id, fk_device, fk_customer), one row per cleaned customer row.
 
     An id with cleaned rows gives one row each (its device key and the
@@ -90,8 +87,6 @@ def customer_lookup(customer_ods: DataFrame, dim_customer: DataFrame,
     cleaned customers and then to the current versions.
     """
     devices = dim_device.select("sk_device", "device_type", "device_version")
-    if broadcast_devices:
-        devices = broadcast_if_small(devices)
     c = customer_ods.select("customer_id", "device_type", "device_version")
     with_device = c.join(
         devices,
@@ -113,27 +108,22 @@ def product_lookup(dim_product: DataFrame, versions: str = "all") -> DataFrame:
 
 def fact_rows(lines: DataFrame, customer_ods: DataFrame, dim_customer: DataFrame,
               dim_product: DataFrame, dim_device: DataFrame, dim_promo: DataFrame,
-              dim_payment: DataFrame, product_versions: str = "all",
-              broadcast_codes: bool = True, hot_share: float | None = HOT_SHARE) -> DataFrame:
+              dim_payment: DataFrame, product_versions: str = "all") -> DataFrame:
     """Paid order lines with their dimension keys, as the fact stores them.
 
-    Buyers that may hold more than ``hot_share`` of the lines are split over
-    several tasks in the customer join (None turns the check off and leaves
-    skew to adaptive execution).
+    Buyers and products with too many lines for one task are split over
+    several. The dimensions are stored tables, so Spark knows their size and
+    broadcasts the small ones.
     """
     paid = lines.filter(F.col("is_payment_success"))
-    hot = hot_keys(paid, "customer_id", hot_share) if hot_share else []
-    hot_products = hot_keys(paid, "product_id", hot_share) if hot_share else []
+    hot = hot_keys_by_column(paid, ("customer_id", "product_id"))
     promo = dim_promo.select("promo_code", F.col("sk_promo").alias("fk_promo"))
     payment = dim_payment.select("payment_method", "is_payment_success",
                                  F.col("sk_payment").alias("fk_payment"))
-    if broadcast_codes:
-        promo = broadcast_if_small(promo)
-        payment = broadcast_if_small(payment)
-    customers = customer_lookup(customer_ods, dim_customer, dim_device, broadcast_codes)
-    joined = salted_left_join(paid, customers, "customer_id", hot)
+    customers = customer_lookup(customer_ods, dim_customer, dim_device)
+    joined = salted_left_join(paid, customers, "customer_id", hot["customer_id"])
     joined = (salted_left_join(joined, product_lookup(dim_product, product_versions), "product_id",
-                               hot_products)
+                               hot["product_id"])
               .join(promo, "promo_code", "left")
               .join(payment, ["payment_method", "is_payment_success"], "left"))
     return joined.select(
@@ -168,16 +158,20 @@ def lines_from_hour(lines: DataFrame, first_key: int) -> DataFrame:
                         & (hour_key("created_at") >= first_key))
 
 
-def delete_insert(existing: DataFrame, batch: DataFrame,
-                  keys: tuple[str, ...] = REPLACE_KEYS) -> DataFrame:
+def _unstored(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def delete_insert(existing: DataFrame, batch: DataFrame, keys: tuple[str, ...] = REPLACE_KEYS,
+                  store: Callable[[str, DataFrame], DataFrame] = _unstored) -> DataFrame:
     """Stored rows whose keys occur in the batch are replaced by the batch.
 
     A NULL key equals nothing, so such stored rows stay; the whole batch is
-    appended, duplicates included. A load's batch is usually small next to
-    the stored fact, so its keys are broadcast when their counted size
-    allows, and the stored fact is filtered where it lies, without a shuffle.
+    appended, duplicates included. ``store`` writes a named table and reads it
+    back: Spark then knows the size of the batch's keys and, where they are few
+    enough to broadcast, filters the stored fact without a shuffle.
     """
-    batch_keys = broadcast_if_small(batch.select(*keys).dropna().distinct())
+    batch_keys = store("fact_batch_keys", batch.select(*keys).dropna().distinct())
     survivors = existing.join(batch_keys, list(keys), "left_anti")
     return survivors.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS))
 
@@ -187,20 +181,22 @@ def candidate_bound(mark: int, lookback_hours: int | None) -> int:
     return mark + 1 if lookback_hours is None else mark - lookback_hours
 
 
-def incremental_rows(existing: DataFrame | None, rows: DataFrame,
-                     lookback_hours: int | None = None) -> tuple[DataFrame, int | None]:
-    """The stored fact after loading ``rows`` on top of ``existing``.
+def incremental_rows(existing: DataFrame | None, rows_from: Callable[[int | None], DataFrame],
+                     lookback_hours: int | None = None,
+                     store: Callable[[str, DataFrame], DataFrame] = _unstored) -> tuple[DataFrame, int | None]:
+    """The stored fact after a load on top of ``existing``, and the mark that was used.
 
-    With no stored rows (or no dated row) everything is loaded. Otherwise
-    candidates are the rows with a key above the mark, replacing stored rows by
-    (booking_id, fk_product); with ``lookback_hours`` they are the rows from
-    that many hours below the mark, replacing whole bookings. Returns the new
-    fact and the mark that was used.
+    ``rows_from`` gives the fact rows of at least an order-hour key (None: all);
+    it may give earlier ones too. With no stored rows (or no dated row)
+    everything is loaded. Otherwise candidates are the rows with a key above the
+    mark, replacing stored rows by (booking_id, fk_product); with
+    ``lookback_hours`` they are the rows from that many hours below the mark,
+    replacing whole bookings. The batch is stored once, then merged.
     """
     mark = high_water_mark(existing)
     if mark is None:
-        return rows.select(*FACT_COLUMNS), None
+        return rows_from(None).select(*FACT_COLUMNS), None
     first = candidate_bound(mark, lookback_hours)
-    batch = rows.filter(F.col("fk_date") >= first)
+    batch = store("fact_batch", rows_from(first).filter(F.col("fk_date") >= first).select(*FACT_COLUMNS))
     keys = REPLACE_KEYS if lookback_hours is None else ("booking_id",)
-    return delete_insert(existing, batch, keys), mark
+    return delete_insert(existing, batch, keys, store), mark

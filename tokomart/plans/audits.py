@@ -16,6 +16,7 @@ from tokomart.operators import cleaning, history, quality
 from tokomart.operators.facts import high_water_mark
 from tokomart.plans import scenarios, tables
 from tokomart.plans.reports import MONEY
+from tokomart.plans.selection import Selection
 from tokomart.sources.feeds import read_feed
 from tokomart.sources.storage import read_table
 
@@ -81,7 +82,10 @@ def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of cleaned columns outside their accepted lists."""
-    return accepted_value_violations(spark, scenarios.full_star(spark, data_dir))
+    cleaned = Selection(spark, data_dir)
+    for name in dict.fromkeys(name for name, *_ in ACCEPTED_VALUES):
+        cleaned.table(name)
+    return accepted_value_violations(spark, cleaned.root)
 
 
 FEEDS = ("transaction_feed", "customer_feed", "customer_feed_prior", "product_feed",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokomart.functions.calendar_keys import age_band, calendar_parts, completed_years
 from tokomart.functions.text import NO_CODE
 from tokomart.operators.facts import hot_keys, salted_left_join
-from tokomart.plans import scenarios
+from tokomart.plans import scenarios, tables
 from tokomart.sources.storage import read_table
 
 MONEY = "decimal(38,2)"
@@ -52,19 +52,23 @@ class Star:
                                                       "is_weekend", "date_day")})
 
     def _lookup(self, df: DataFrame, dim: DataFrame, key: str, fk: str, cols) -> DataFrame:
-        """Left-join a versioned dimension, splitting hot and NULL keys over tasks."""
+        """Left-join a versioned dimension, splitting hot and NULL keys over tasks by booking."""
         d = dim.select(F.col(key).alias(fk), *cols)
-        return salted_left_join(df, d, fk, hot_keys(df, fk))
+        return salted_left_join(df, d, fk, hot_keys(df, fk), spread_by=("booking_id",))
 
     def with_customer(self, df: DataFrame | None = None, *cols: str) -> DataFrame:
         df = self.fact if df is None else df
         cols = cols or ("customer_id", "home_location", "gender", "fk_birth_date")
         return self._lookup(df, self.dim_customer, "sk_customer", "fk_customer", cols)
 
-    def with_product(self, df: DataFrame | None = None, *cols: str) -> DataFrame:
-        df = self.fact if df is None else df
-        cols = cols or ("product_id", "master_category", "sub_category", "article_type", "season")
-        return self._lookup(df, self.dim_product, "sk_product", "fk_product", cols)
+    def product_sums(self, *cols: str) -> DataFrame:
+        """Quantity and euro amount summed per product version, with its attributes.
+
+        Summing comes before the join, so popular products reach it as one row each.
+        """
+        sums = self.fact.groupBy("fk_product").agg(F.sum("quantity").alias("quantity"),
+                                                   F.sum("total_amount_eur").alias("total_amount_eur"))
+        return sums.join(self.dim_product.select(F.col("sk_product").alias("fk_product"), *cols), "fk_product", "left")
 
     def with_code(self, dim: DataFrame, key: str, fk: str, *cols: str,
                   df: DataFrame | None = None) -> DataFrame:
@@ -151,7 +155,7 @@ def category_sales(star: Star) -> DataFrame:
     rolled up, so the fact itself is never multiplied by the rollup. An empty
     fact still has its grand total.
     """
-    leaf = star.with_product(None, *CATEGORY_LEVELS).groupBy(*CATEGORY_LEVELS).agg(
+    leaf = star.product_sums(*CATEGORY_LEVELS).groupBy(*CATEGORY_LEVELS).agg(
         F.sum("quantity").alias("u"), F.sum("total_amount_eur").alias("r"), F.lit(1).alias("real"))
     spark = leaf.sparkSession
     total_only = spark.createDataFrame([], leaf.schema).agg(*[F.first(c).alias(c) for c in leaf.columns])
@@ -172,14 +176,14 @@ def _top(df: DataFrame, order: list[Column], k: int, cols: list[str]) -> DataFra
 
 def top_products(star: Star, k: int = 10) -> DataFrame:
     """The k best-selling products by units, ties by smaller product id."""
-    agg = star.with_product(None, "product_id").filter(F.col("product_id").isNotNull()) \
+    agg = star.product_sums("product_id").filter(F.col("product_id").isNotNull()) \
         .groupBy("product_id").agg(units().alias("units"), revenue().alias("revenue"))
     return _top(agg, [F.desc("units"), F.asc("product_id")], k, ["product_id", "units", "revenue"])
 
 
 def top_article_types(star: Star, k: int = 10) -> DataFrame:
     """The k best-selling article types by units; NULL is one group and sorts last."""
-    agg = star.with_product(None, "article_type").groupBy("article_type").agg(
+    agg = star.product_sums("article_type").groupBy("article_type").agg(
         units().alias("units"), revenue().alias("revenue"))
     return _top(agg, [F.desc_nulls_last("units"), F.asc_nulls_last("article_type")], k,
                 ["article_type", "units", "revenue"])
@@ -196,7 +200,7 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
 
 def seasonal_demand(star: Star) -> DataFrame:
     """Units and revenue by article type and the product version's season."""
-    return star.with_product(None, "article_type", "season").groupBy("article_type", "season") \
+    return star.product_sums("article_type", "season").groupBy("article_type", "season") \
         .agg(units().alias("units"), revenue().alias("revenue"))
 
 
@@ -216,13 +220,14 @@ def customer_demographics(star: Star) -> DataFrame:
 
 def device_share(star: Star) -> DataFrame:
     """Share of all buyers seen per device type (a buyer may count in several)."""
-    df = star.with_customer(None, "customer_id")
-    df = star.with_code(star.dim_device, "sk_device", "fk_device", "device_type", df=df)
-    per_type = df.groupBy("device_type").agg(
-        F.count_distinct("customer_id").cast("long").alias("buyers"))
-    total = df.agg(F.count_distinct("customer_id").alias("_all"))
-    return per_type.crossJoin(F.broadcast(total)).select(
-        "device_type", "buyers", _share(F.col("buyers"), F.col("_all")).alias("buyer_share"))
+    pairs = star.fact.select("fk_customer", "fk_device").distinct()
+    buyers = pairs.join(star.dim_customer.select(F.col("sk_customer").alias("fk_customer"), "customer_id"),
+                        "fk_customer", "left")
+    buyers = star.with_code(star.dim_device, "sk_device", "fk_device", "device_type", df=buyers)
+    counted = buyers.rollup("device_type").agg(F.count_distinct("customer_id").cast("long").alias("buyers"),
+                                               F.grouping("device_type").alias("overall"))
+    everyone = F.max(F.when(F.col("overall") == 1, F.col("buyers"))).over(Window.partitionBy())
+    return counted.withColumn("buyer_share", _share(F.col("buyers"), everyone)).where("overall = 0").drop("overall")
 
 
 def payment_by_age(star: Star) -> DataFrame:
@@ -368,10 +373,9 @@ cohort_retention_report = _on_star(cohort_retention)
 
 def basket_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid bookings by their number of distinct products, from all order lines."""
-    return basket_mix(read_table(spark, scenarios.full_star(spark, data_dir), "transaction_ods"))
+    return basket_mix(tables.transaction_ods(spark, data_dir))
 
 
 def payment_success_by_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid share of booked orders per payment method, from all order lines."""
-    lines = read_table(spark, scenarios.full_star(spark, data_dir), "transaction_ods")
-    return payment_success_by_method(lines)
+    return payment_success_by_method(tables.transaction_ods(spark, data_dir))

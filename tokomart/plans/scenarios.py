@@ -11,8 +11,8 @@ one transaction feed give these runs:
     business reports read.
   * first build: a single run on the current extracts and all bookings.
 
-Each run is written once per session and landing folder and then read by
-every job that needs it, as a scheduled warehouse would be.
+Each run is written once per session and state of the landing folder and then
+read by every job that needs it, as a scheduled warehouse would be.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tokomart.plans import warehouse
 from tokomart.plans.warehouse import RunOptions
-from tokomart.sources.storage import new_run_dir, read_table
+from tokomart.sources.feeds import SCHEMAS, feed_path
+from tokomart.sources.storage import new_run_dir
 
 PRIOR_AS_OF = dt.datetime(2024, 1, 1)
 CURRENT_AS_OF = dt.datetime(2024, 2, 1)
@@ -35,8 +37,16 @@ _lock = threading.Lock()
 _runs: dict[tuple, str] = {}
 
 
-def _memo(spark: SparkSession, key: tuple, make) -> str:
-    k = (spark.sparkContext.applicationId,) + key
+def _landed(spark: SparkSession, data_dir: str) -> tuple:
+    """Stands for the feeds' files as they are now: their number and a digest of names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [feed_path(data_dir, name) for name in SCHEMAS])
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count("*"), digest).first())
+
+
+def _memo(spark: SparkSession, data_dir: str, run: tuple, make) -> str:
+    k = (spark.sparkContext.applicationId, data_dir, *run, *_landed(spark, data_dir))
     with _lock:
         root = _runs.get(k)
         if root is not None and warehouse.is_complete(spark, root):
@@ -63,7 +73,7 @@ def first_load(spark: SparkSession, data_dir: str) -> str:
     def make():
         root = new_run_dir(spark, "first-load")
         return warehouse.build(spark, prior_feeds(spark, data_dir), root, PRIOR_AS_OF)
-    return _memo(spark, (data_dir, "first_load"), make)
+    return _memo(spark, data_dir, ("first_load",), make)
 
 
 def refreshed(spark: SparkSession, data_dir: str, fact_load: str = "incremental",
@@ -77,7 +87,7 @@ def refreshed(spark: SparkSession, data_dir: str, fact_load: str = "incremental"
         root = new_run_dir(spark, f"refresh-{fact_load}-{product_versions}")
         return warehouse.refresh(spark, current_feeds(spark, data_dir), old, root,
                                  CURRENT_AS_OF, opts)
-    return _memo(spark, (data_dir, "refresh", fact_load, product_versions, stable_promo_keys), make)
+    return _memo(spark, data_dir, ("refresh", fact_load, product_versions, stable_promo_keys), make)
 
 
 def full_star(spark: SparkSession, data_dir: str, product_versions: str = "all") -> str:
@@ -90,8 +100,4 @@ def first_build(spark: SparkSession, data_dir: str) -> str:
     def make():
         root = new_run_dir(spark, "first-build")
         return warehouse.build(spark, current_feeds(spark, data_dir), root, CURRENT_AS_OF)
-    return _memo(spark, (data_dir, "first_build"), make)
-
-
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return _memo(spark, data_dir, ("first_build",), make)

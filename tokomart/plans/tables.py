@@ -1,10 +1,9 @@
 """Stored warehouse tables as queries over a landing folder.
 
 Each function takes a Spark session and the landing folder holding the raw
-feeds, makes sure the run it reads from is stored, and returns the table as
-stored. The cleaned tables, histories and dimensions come from the
-two-extract star (see ``scenarios``); the fact variants from the load they
-describe.
+feeds, and returns the table as stored. The cleaned tables, histories and
+dimensions are built from their own feeds alone (see ``selection``); the fact
+variants come from the load they describe (see ``scenarios``).
 """
 
 from __future__ import annotations
@@ -15,29 +14,30 @@ from pyspark.sql import functions as F
 from tokomart.functions.calendar_keys import key_hour
 from tokomart.operators import cleaning, dimensions, facts
 from tokomart.plans import scenarios
+from tokomart.plans.selection import Selection
 from tokomart.sources.feeds import read_feed
 from tokomart.sources.storage import new_run_dir, read_table, table_exists, write_table
 
 
-def _star_table(name: str):
+def _own_table(name: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return read_table(spark, scenarios.full_star(spark, data_dir), name)
+        return Selection(spark, data_dir).table(name)
     query.__name__ = name
-    query.__doc__ = f"The stored {name} table of the two-extract star."
+    query.__doc__ = f"The {name} table after both extracts, built from its own feeds and stored."
     return query
 
 
-customer_ods = _star_table("customer_ods")
-product_ods = _star_table("product_ods")
-transaction_ods = _star_table("transaction_ods")
-customer_snapshot = _star_table("customer_snapshot")
-product_snapshot = _star_table("product_snapshot")
-dim_customer = _star_table("dim_customer")
-dim_product = _star_table("dim_product")
-dim_device = _star_table("dim_device")
-dim_payment = _star_table("dim_payment")
-dim_promo = _star_table("dim_promo")
-dim_date = _star_table("dim_date")
+customer_ods = _own_table("customer_ods")
+product_ods = _own_table("product_ods")
+transaction_ods = _own_table("transaction_ods")
+customer_snapshot = _own_table("customer_snapshot")
+product_snapshot = _own_table("product_snapshot")
+dim_customer = _own_table("dim_customer")
+dim_product = _own_table("dim_product")
+dim_device = _own_table("dim_device")
+dim_payment = _own_table("dim_payment")
+dim_promo = _own_table("dim_promo")
+dim_date = _own_table("dim_date")
 
 
 def fact_sales_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,8 @@ def fact_sales_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_promo_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load's promo dimension extended with the codes seen since."""
-    existing = read_table(spark, scenarios.first_load(spark, data_dir), "dim_promo")
-    lines = read_table(spark, scenarios.full_star(spark, data_dir), "transaction_ods")
+    existing = Selection(spark, data_dir, scenarios.FIRST_LOAD_CUTOFF).table("dim_promo")
+    lines = transaction_ods(spark, data_dir)
     out = new_run_dir(spark, "dim-promo-stable")
     write_table(dimensions.dim_promo_extended(existing, lines), out, "dim_promo")
     return read_table(spark, out, "dim_promo")

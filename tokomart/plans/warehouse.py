@@ -157,22 +157,17 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
     if previous_root and opts.fact_load != "full":
         existing = read_table(spark, previous_root, "fact_sales")
 
-    def rows(source_lines: DataFrame) -> DataFrame:
-        return facts.fact_rows(source_lines, customer_ods, t["dim_customer"], t["dim_product"],
+    def rows_from(first: int | None) -> DataFrame:
+        source = lines if first is None else facts.lines_from_hour(lines, first)
+        return facts.fact_rows(source, customer_ods, t["dim_customer"], t["dim_product"],
                                t["dim_device"], t["dim_promo"], t["dim_payment"],
                                opts.product_versions)
 
-    mark = facts.high_water_mark(existing)
-    if mark is None:
-        fact = rows(lines)
-    else:
-        lookback = opts.lookback_hours if opts.fact_load == "lookback" else None
-        first = facts.candidate_bound(mark, lookback)
-        batch = rows(facts.lines_from_hour(lines, first)).filter(F.col("fk_date") >= first)
-        # Staged first: the batch is computed once, and its size is then known.
-        batch = _write_stage(spark, root, opts, {"fact_batch": batch.select(*facts.FACT_COLUMNS)})["fact_batch"]
-        keys = facts.REPLACE_KEYS if lookback is None else ("booking_id",)
-        fact = facts.delete_insert(existing, batch, keys)
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return _write_stage(spark, root, opts, {name: df})[name]
+
+    lookback = opts.lookback_hours if opts.fact_load == "lookback" else None
+    fact, _ = facts.incremental_rows(existing, rows_from, lookback, store)
     _write_stage(spark, root, opts, {"fact_sales": fact.select(*facts.FACT_COLUMNS)})
     return root
 

@@ -35,6 +35,7 @@ TABLE_LAYER = {
     "customer_set_aside": "quarantine",
     "product_set_aside": "quarantine",
     "fact_batch": "staging",
+    "fact_batch_keys": "staging",
 }
 
 
@@ -43,7 +44,8 @@ def shared_root(spark: SparkSession) -> str:
 
     A checkpoint folder set on the running context is used next; failing
     both, the session's warehouse folder, which a cluster keeps on shared
-    storage. No machine-local temporary folder is ever chosen here.
+    storage. A warehouse folder on the machine's own disk serves local
+    sessions only; on a cluster it is refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -51,7 +53,10 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    return spark.conf.get("spark.sql.warehouse.dir")
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{folder} is local to each machine; set spark.checkpoint.dir to a shared folder")
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
