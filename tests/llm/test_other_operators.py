@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import Counter
 
 import numpy as np
 
-from tokomart.llm import chat, sharding, vectors
+from tests.llm.conftest import ODD
+from tokomart.llm import chat, queries, sharding, vectors
 
 
 def test_shards_are_even_gapless_and_repeatable(spark):
@@ -20,6 +22,24 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     assert sharding.shuffle_into_shards(df.where("false"), 24).count() == 0
 
 
+def test_shards_receive_whole_documents(documents, spark, tmp_path, monkeypatch):
+    dealt = []
+
+    def shuffle(df, shards):
+        dealt.append(sharding_shuffle(df, shards))
+        return dealt[-1]
+
+    sharding_shuffle = sharding.shuffle_into_shards
+    monkeypatch.setattr(sharding, "shuffle_into_shards", shuffle)
+    documents(ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.shuffled_shards(spark, str(tmp_path)).collect()}
+    placed = {r.doc_id: r for r in dealt[0].collect()}
+    for i, text in enumerate(ODD):
+        body = (text or "").encode()
+        assert placed[i].text == text and (placed[i].shard, placed[i].slot) == (rows[i].shard, rows[i].slot)
+        assert (rows[i].size, rows[i].text_crc32) == (len(body) + 8, zlib.crc32(body))
+
+
 def test_matrix_rows_add_up_and_follow_the_hypergeometric_law():
     rows, places = np.array([30, 0, 50, 20]), np.array([25, 25, 25, 25])
     first = []

@@ -31,11 +31,9 @@ def _fold(folds: int) -> Column:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt at random to 24 shards of equal row counts, with each text's size and checksum."""
-    docs = _read(spark, data_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    dealt = sharding.shuffle_into_shards(docs, SHARDS)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    dealt = sharding.shuffle_into_shards(_read(spark, data_dir, "documents"), SHARDS)
+    return dealt.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+                        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
 
 

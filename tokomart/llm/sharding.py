@@ -102,22 +102,24 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, part_rows: in
     places = np.concatenate([even_parts(int(n), split) for n in shard_rows])
     firsts = np.concatenate([np.cumsum(p) - p for p in places.reshape(shards, split)])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("int")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         @functools.lru_cache(2)
         def order(p: int) -> np.ndarray:
             counts = sent_counts(p, rows, places, seed)
             return np.random.default_rng([seed, p]).permutation(np.repeat(np.arange(len(places), dtype=np.int32), counts))
 
         for batch in batches:
-            row = batch["_row"].to_numpy()
-            place = np.zeros(len(row), np.int32)
+            row = batch.to_numpy()
+            chosen = np.zeros(len(row), np.int32)
             of = np.searchsorted(numbers, row >> 33)
             for p in np.unique(of).tolist():
                 own = of == p
-                place[own] = order(p)[row[own] & ((1 << 33) - 1)]
-            yield batch.append_column("_place", pa.array(place))
+                chosen[own] = order(p)[row[own] & ((1 << 33) - 1)]
+            yield pa.array(chosen)
 
-    dealt = source.mapInArrow(deal, source.schema.simpleString()[7:-1] + ",_place:int")
+    # Only row numbers go through Python; long values stay in Spark's own rows.
+    dealt = source.withColumn("_place", place("_row"))
     again = F.row_number().over(Window.partitionBy("_place").orderBy(F.xxhash64("_row", F.lit(seed)), "_row"))
     offset = F.element_at(F.array(*map(F.lit, firsts.tolist())), F.col("_place") + 1)
     return dealt.select(*columns, (F.col("_place") / split).cast("int").alias("shard"),
