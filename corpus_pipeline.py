@@ -56,7 +56,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 token ids; one row per piece."""
+    """Pack the documents into sequences of 2048 token ids; one row per piece, with its ids and its place."""
     return packing.pack(packing.token_pieces(docs, queries.tokenizer("word_bpe_49k.json")))
 
 

@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.conftest import ODD
-from tokomart.llm import decontamination, language, packing, privacy, repeats, simhash, toxicity
+from tokomart.llm import decontamination, language, packing, privacy, queries, repeats, simhash, toxicity
 from tokomart.llm.tokens import token_ids
 
 
@@ -36,7 +37,7 @@ def test_packing_places_every_piece_once_without_gaps(documents, tokenizers, rng
         own = rows[rows.doc_id == i].sort_values("piece")
         cuts = range(0, len(ids), 256)
         assert own.start.tolist() == list(cuts)
-        assert own.ids_crc32.tolist() == [zlib.crc32(ids[c:c + 256].tobytes()) for c in cuts]
+        assert [list(part) for part in own.ids] == [ids[c:c + 256].tolist() for c in cuts]
     placed = rows.sort_values(["sequence_id", "offset"])
     assert (placed.groupby("sequence_id").length.cumsum() - placed.length == placed.offset).all()
     totals = placed.groupby("sequence_id").length.sum()
@@ -44,6 +45,23 @@ def test_packing_places_every_piece_once_without_gaps(documents, tokenizers, rng
     assert totals.max() <= 256 and len(totals) <= 11 / 9 * packing.least_sequences(rows.length.to_numpy(), 256) + 1
 
 
+def test_checksums_are_those_of_the_packed_ids(documents, spark, tokenizers, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers)
+    documents(ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_documents(spark, str(tmp_path)).toPandas().sort_values(["doc_id", "piece"])
+    expected = [zlib.crc32(ids[c:c + 2048].tobytes()) for ids in token_ids(pa.array(ODD), f"{tokenizers}/word_bpe_49k.json", 0)
+                for c in range(0, len(ids), 2048)]
+    assert rows.ids_crc32.tolist() == expected
+
+
+def test_pipeline_ends_with_the_ids_of_every_document(documents, spark, tokenizers, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizers)
+    texts = ["a plain text", None, "word " * 5000]
+    rows = corpus_pipeline.packed(spark, documents(texts), "").toPandas().sort_values(["doc_id", "piece"])
+    for i, ids in enumerate(token_ids(pa.array(texts), f"{tokenizers}/word_bpe_49k.json", 0)):
+        assert np.concatenate(rows[rows.doc_id == i].ids.tolist()).tolist() == ids.tolist()
+
+
 def test_partitions_that_miss_their_bound_exchange_pieces(spark, monkeypatch, rng):
     monkeypatch.setattr(packing, "GROUP_PIECES", 40)
     lengths = [rng.randint(20, 70) for _ in range(400)]

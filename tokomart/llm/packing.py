@@ -4,12 +4,13 @@ Every partition of pieces is packed by best-fit decreasing, and a lower bound
 from dual-feasible functions says how few sequences its pieces need at least. A
 partition that reaches its bound is finished. In the others only the exactly
 full sequences stay; their remaining pieces are exchanged with those of other
-such partitions and packed again.
+such partitions and packed again. Only row numbers and lengths take part in this;
+the ids are stored once and joined to their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -28,29 +29,30 @@ EXCHANGES = 4
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """Token counts and checksums of each document's pieces, one row per piece.
+    """The token ids of each document's pieces, one row per piece.
 
     A document's ids, closed by ``end_id``, are cut every ``capacity`` ids. A
     null text counts as empty and gives one piece with just ``end_id``; rows
     that share a key each give their own pieces. ``tokenizer`` is the path of a
-    word-level BPE file. Columns: the key, piece, start, length, ids_crc32.
+    word-level BPE file. Columns: the key, piece, start, length, ids.
     """
-    @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint>>")
+    @F.arrow_udf("array<struct<start:bigint,length:bigint,ids:array<int>>>")
     def cut(texts: pa.Array) -> pa.Array:
-        counts, starts, lengths, sums = [], [], [], []
+        counts, starts, lengths, all_ids = [], [], [], [np.zeros(0, np.int32)]
         for ids in token_ids(texts, tokenizer, end_id):
             cuts = range(0, len(ids), capacity)
             counts.append(len(cuts))
             starts += cuts
-            parts = [ids[c:c + capacity] for c in cuts]
-            lengths += map(len, parts)
-            sums += map(zlib.crc32, parts)
-        values = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (starts, lengths, sums)],
-                                            ["start", "length", "ids_crc32"])
+            lengths += [min(capacity, len(ids) - c) for c in cuts]
+            all_ids.append(ids.astype(np.int32))
+        parts = pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), np.concatenate(all_ids))
+        values = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), parts],
+                                            ["start", "length", "ids"])
         return pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), values)
 
     pieces = docs.select(F.col(key), cut(F.col(text)).alias("pieces"))
-    return pieces.select(key, F.posexplode("pieces").alias("piece", "p")).select(key, "piece", "p.*")
+    # Every text has a piece. Without "outer" Spark would first filter on the array's size, and so encode each text twice.
+    return pieces.select(key, F.posexplode_outer("pieces").alias("piece", "p")).select(key, "piece", "p.*")
 
 
 def least_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -116,36 +118,36 @@ def _placing(exchange: int, last: bool, capacity: int) -> Callable[[pa.Table], p
     return place
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, key: str = "doc_id") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces into sequences of at most ``capacity`` ids, in as few as it can.
 
-    ``pieces`` has the key, piece and length (1 to ``capacity``). Returns its
-    rows with ``sequence_id`` and ``offset``, the piece's place there; offsets
-    leave no gap. Pieces of equal length are interchangeable; an empty table
-    gives an empty one. Rows may repeat: each is placed by itself.
+    ``pieces`` has the length (1 to ``capacity``) and any other columns, such as
+    the ids. Returns its rows with ``sequence_id`` and ``offset``, the piece's
+    place there; offsets leave no gap. Pieces of equal length are
+    interchangeable; an empty table gives an empty one. Rows may repeat: each is
+    placed by itself.
     """
     stage = Stage(pieces.sparkSession, "packing")
     columns = pieces.columns
-    pieces = stage.keep(pieces)
-    whole = pieces.length == capacity
-    row = F.monotonically_increasing_id()
-    done = [pieces.where(whole).select(*columns, (-1 - row).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))]
-    left = pieces.where(~whole)
+    pieces = stage.keep(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    whole = F.col("length") == capacity
+    result = pieces.where(whole).select(*columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    left = pieces.where(~whole).select("_row", "length")
+    done = []
     for exchange in range(EXCHANGES + 1):
         groups = -(-left.count() // GROUP_PIECES)
         if not groups:
             break
         last = exchange == EXCHANGES or groups == 1
-        dealt = left.withColumn("part", F.pmod(F.xxhash64(key, "piece", F.lit(exchange)), F.lit(groups)).cast("int"))
+        dealt = left.withColumn("part", F.pmod(F.xxhash64("_row", F.lit(exchange)), F.lit(groups)).cast("int"))
 
         schema = left.schema.simpleString()[7:-1] + ",sequence_id:bigint,offset:bigint,stays:boolean"
         placed = stage.keep(dealt.groupBy("part").applyInArrow(_placing(exchange, last, capacity), schema))
-        done.append(placed.where("stays").drop("stays"))
-        left = placed.where("not stays").select(*columns)
+        done.append(placed.where("stays").select("_row", "sequence_id", "offset"))
+        left = placed.where("not stays").select("_row", "length")
         if last:
             break
-    result = done[0]
-    for part in done[1:]:
-        result = result.union(part)
+    if done:
+        places = functools.reduce(DataFrame.union, done)
+        result = result.union(pieces.where(~whole).join(places, "_row").select(*columns, "sequence_id", "offset"))
     return result
-

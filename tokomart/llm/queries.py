@@ -6,7 +6,9 @@ The folder of tokenizer files comes from the environment variable TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token pieces, packed into sequences of 2048 ids."""
-    return packing.pack(packing.token_pieces(_read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json")))
+    """All documents as token pieces, packed into sequences of 2048 ids, with a checksum of each piece's ids."""
+    @F.arrow_udf("bigint")
+    def checksum(pieces: pa.Array) -> pa.Array:
+        ids, bounds = pieces.values.to_numpy().astype("<i4", copy=False), pieces.offsets.to_numpy()
+        return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+
+    packed = packing.pack(packing.token_pieces(_read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json")))
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
