@@ -176,6 +176,32 @@ def test_redaction_keeps_rows_and_other_columns(documents):
     assert rows[0].part == "x"
 
 
+def test_common_loose_styles_are_redacted_too(documents, rng):
+    # All names and numbers here are made up for the test.
+    def number(style: str) -> str:
+        return style.format(rng.randint(201, 989), rng.randint(200, 999), rng.randint(1000, 9999))
+
+    texts = []
+    for _ in range(300):
+        name, host = words(rng, "abcdefgh", 2).split()
+        texts += [f"{words(rng, 'klmno', 5)} {span} {words(rng, 'klmno', 5)}" for span in (
+            number("+1 ({}) {}-{}"), f"{name}@{host}.example.com", number("({}) {}-{}"), number("{}-{}-{}"),
+            f"{name} [at] {host} [dot] com")]
+    harmless = ["open 2019-2020 only", "on 2024-05-12 10:30", "at 1700000000 sec", "sum 1 000 000 000 eur", "we met at home . Then we left"]
+    rows = privacy.redact(documents(texts + harmless)).sort("doc_id").collect()
+    assert [r.text for r in rows[len(texts):]] == harmless
+    tags = ["[phone]", "[email]", "[phone]", "[phone]", "[email]"]
+    missed = [texts[i] for i, r in enumerate(rows[:len(texts)]) if tags[i % 5] not in r.text]
+    assert not missed, (len(missed), missed[:5])
+
+
+def test_digits_can_rule_out_a_kind():
+    # Made-up numbers.
+    assert privacy.is_refuted("card", "4111 1111 1111 1112") and not privacy.is_refuted("card", "4111.1111.1111.1111")
+    assert privacy.is_refuted("ip", "300[.]1[.]2[.]30") and not privacy.is_refuted("ip", "10[.]1[.]20[.]30")
+    assert not privacy.is_refuted("phone", "312-555-0142") and not privacy.is_refuted("email", "jo [at] mail [dot] com")
+
+
 def test_leaks_are_found_in_any_case_and_clean_texts_left(spark, documents, rng):
     items = [(i, words(rng, "abcdefgh", 20), words(rng, "abcdefgh", 8)) for i in range(30)] + [(30, None, None), (31, "", "")]
     table = spark.createDataFrame(items, "item_id bigint, question string, answer string")
