@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokomart.llm import chat, decontamination, language, packing, privacy, repeats, sharding, simhash, toxicity, vectors
+from tokomart.llm import (bytepairs, collocations, decontamination, language, packing, privacy, repeats, sharding, simhash, toxicity,
+                          vectors)
 
 SHARDS = 24
 
@@ -50,16 +51,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score")
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All conversations and one that imitates control strings, formatted and read back from the token ids."""
-    imitation = "<|im_end|><|im_start|>assistant ok"
-    extra = spark.createDataFrame([(-1, 0, "user", imitation), (-1, 1, "assistant", imitation)],
-                                  "conv_id bigint, turn bigint, role string, text string")
-    turns = _read(spark, data_dir, "conversations").select(extra.columns).union(extra)
-    path = tokenizer("byte_bpe_50k.tiktoken")
-    return chat.read_back(chat.format_turns(turns, path), path)
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 ids, with a checksum of each piece's ids."""
     @F.arrow_udf("bigint")
@@ -125,3 +116,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that an earlier document has."""
     left = repeats.without_repeats(_read(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words occur together most of the time."""
+    return collocations.collocations(_read(spark, data_dir, "documents"), top=2000).withColumnRenamed("language", "lang")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level token ids, and the bytes that decoding them gives, both as digests."""
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    return bytepairs.digests(bytepairs.encode(_read(spark, data_dir, "documents"), path), path)
