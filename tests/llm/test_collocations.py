@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tokomart.llm import collocations
@@ -52,20 +53,18 @@ def test_phrases_equal_a_plain_count(spark, rows, least, top):
     assert sorted(map(tuple, found.collect())) == plainly(rows, top, least)
 
 
-def test_colliding_fingerprints_are_counted_apart(spark, rows, monkeypatch):
-    monkeypatch.setattr(collocations.Runs, "fingerprints", lambda self, starts, size: self.codes[starts].astype("u8") % 3)
-    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
-    texts = docs.select("text", docs.lang.alias("language")).toArrow().combine_chunks().to_batches()
+@pytest.mark.parametrize("collide", [False, True])
+def test_small_slices_and_colliding_fingerprints_change_no_count(spark, rows, monkeypatch, collide):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 700)
+    if collide:
+        monkeypatch.setattr(collocations.Runs, "fingerprints", lambda self, starts, size: self.codes[starts].astype("u8") % 3)
+    texts = pa.table({"text": [text for text, _ in rows], "language": [language for _, language in rows]})
     counted = Counter()
-    for batch in collocations._phrases(3, {})(iter(texts)):
+    for batch in collocations._phrases(3, {})(iter(texts.to_batches())):
         for row in batch.to_pylist():
             counted[row["language"], row["phrase"]] += row["times"]
-    expected = {(r.language, r.phrase): r.times for r in _honest(spark, rows).collect()}
-    assert {key: counted[key] for key in expected} == expected
-
-
-def _honest(spark, rows):
-    return collocations.count_phrases(spark.createDataFrame(rows, "text string, lang string"), least=1)
+    expected = collocations.count_phrases(spark.createDataFrame(rows, "text string, lang string"), least=1).collect()
+    assert counted == {(row.language, row.phrase): row.times for row in expected}
 
 
 def test_no_documents_give_no_phrases(spark):

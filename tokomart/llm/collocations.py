@@ -37,9 +37,8 @@ class Runs:
     """The words of a slice of texts, and fingerprints of the runs of words that start at each of them."""
 
     def __init__(self, texts: pa.Array, languages: pa.Array):
-        lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-        ending, joint = pa.scalar(" .", pa.large_string()), pa.scalar("", pa.large_string())
-        marked = pc.binary_join_element_wise(pc.replace_substring_regex(lower, BREAKS, " . "), ending, joint)
+        lower = pc.ascii_lower(pc.fill_null(texts, ""))
+        marked = pc.binary_join_element_wise(pc.replace_substring_regex(lower, BREAKS, " . "), " .", "")
         words = split_words(marked)
         self.codes, self.distinct = words.codes, words.distinct
         named = pc.dictionary_encode(pc.fill_null(languages, "und"))
@@ -72,7 +71,7 @@ class Runs:
 
     def texts(self, starts: np.ndarray, size: int) -> pa.Array:
         words = [self.distinct.take(pa.array(self.codes[starts + k])) for k in range(size)]
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string()))
+        return pc.binary_join_element_wise(*words, " ")
 
 
 def _per_slice(count: Callable[[Runs], Iterator[pa.RecordBatch]]):
@@ -113,8 +112,8 @@ def _phrases(longest: int, frequent: dict[int, np.ndarray]):
             times = times - np.bincount(group[other], minlength=len(first))
             pointer = np.concatenate([pointer, starts[other]])
             yield pa.record_batch({
-                "language": runs.languages.take(pa.array(runs.language[pointer])).cast(pa.string()),
-                "phrase": runs.texts(pointer, size).cast(pa.string()), "words": pa.array(np.full(len(pointer), size, np.int32)),
+                "language": runs.languages.take(pa.array(runs.language[pointer])),
+                "phrase": runs.texts(pointer, size), "words": pa.array(np.full(len(pointer), size, np.int32)),
                 "times": pa.array(np.concatenate([times, np.ones(int(other.sum()), np.int64)]))})
 
     return _per_slice(count)
