@@ -8,6 +8,7 @@ import os
 import pytest
 
 from tokomart.functions import basket
+from tokomart.functions.money import to_eur
 from tokomart.operators import cleaning
 from tokomart.plans import loads, reports
 
@@ -22,6 +23,14 @@ BASKETS = [
     ("[{'product_id': 4, 'quantity': 1}, 5]", None, [(4, 1), (None, None)]),
     ("[1]", None, [(None, None)]),
     ("[{'product_id': 6, 'quantity': 3000000000}]", None, [(6, None)]),
+    ("[NaN]", "malformed", []),
+    ("[{'product_id': 7, 'item_price': Infinity}]", "malformed", []),
+    ("[],'v':[1]", "malformed", []),
+    ("[{'product_id': 8}]]}", "malformed", []),
+    ("[{'product_id': 8}],[{'product_id': 9}]", "malformed", []),
+    ("", "malformed", []),
+    ("[null, {'product_id': 9, 'quantity': '1.6', 'item_price': 1e300}]", None, [(None, None), (9, 2)]),
+    ("null", "not_array", []),
     ("[]", "empty", []),
     ("{}", "not_array", []),
     (None, "null", []),
@@ -50,7 +59,24 @@ def test_each_element_gives_a_line_and_malformed_text_is_kept(feed):
 def test_orders_without_lines_say_why(feed):
     reasons = {r.booking_id: r.reason for r in cleaning.orders_without_lines(feed).collect()}
     assert reasons == {str(i): reason for i, (_, reason, _) in enumerate(BASKETS) if reason}
-    assert feed.where(basket.is_malformed("product_metadata")).count() == 4
+    assert feed.where(basket.is_malformed("product_metadata")).count() == sum(
+        reason == "malformed" for _, reason, _ in BASKETS)
+
+
+def test_a_price_out_of_range_has_no_euros(spark, feed):
+    cleaned = cleaning.clean_transactions(feed).lines.where("product_id = 9").first()
+    assert cleaned.total_amount_idr == 2e300 and cleaned.total_amount_eur is None
+    amounts = spark.sql("select explode(array(1e21D, -1e300D, double('inf'), 17000D)) idr")
+    assert [r[0] for r in amounts.select(to_eur("idr")).collect()] == [None, None, None, 1]
+
+
+def test_stored_bookings_give_lines_and_quarantine_with_one_parse(spark, feed, tmp_path):
+    cleaning.read_bookings(feed).write.parquet(str(tmp_path / "bookings"))
+    stored = spark.read.parquet(str(tmp_path / "bookings"))
+    straight = cleaning.clean_transactions(feed)
+    for part, whole in ((cleaning.order_lines(stored), straight.lines), (cleaning.quarantined(stored), straight.quarantine)):
+        assert sorted(map(str, part.collect())) == sorted(map(str, whole.collect()))
+        assert "from_json" not in part._jdf.queryExecution().toString()
 
 
 def test_basket_mix_counts_paid_lines_once(spark):

@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from tokomart.plans import audits, reports, selection, tables
+from tokomart.plans import audits, exports, loads, reports, scenarios, selection, tables
 
 CUSTOMERS, PRODUCTS = ("customer_feed", "customer_feed_prior"), ("product_feed", "product_feed_prior")
 NEEDS = [
@@ -16,6 +16,8 @@ NEEDS = [
     *[(query, ("transaction_feed",)) for query in (
         tables.transaction_ods, tables.dim_payment, tables.dim_promo, tables.dim_promo_stable_keys,
         audits.calendar_gap_rows, audits.duplicate_lines_audit, reports.payment_success_by_method_report)],
+    *[(query, scenarios.CURRENT_FEEDS) for query in (loads.warehouse_build, exports.mart_export, exports.fact_csv_roundtrip)],
+    (tables.high_water_mark, scenarios.PRIOR_FEEDS),
     (audits.check_accepted_values, ("customer_feed", "product_feed", "transaction_feed")),
 ]
 

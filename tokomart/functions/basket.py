@@ -2,9 +2,10 @@
 
 A basket arrives as Python-style text such as
 ``[{'product_id': 10, 'quantity': 2, 'item_price': 170000}]``. Every single
-quote is swapped for a double quote and the result must be JSON. Validity is
-decided over the whole text; the items are read with ``from_json`` into text
-fields and then cast, all with built-in expressions and no Python.
+quote is swapped for a double quote and the result must be JSON. ``read`` gives
+the items and tells whether the whole text is valid, from a single parse of an
+ordinary basket; odd ones are looked at again by the functions below it. All of it
+is built-in expressions and no Python.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ _JSON_SPACE = " \t\n\r"
 
 _CHECKED = "v string, broken string"
 
+# NaN and Infinity are not JSON.
+_STRICT = {"columnNameOfCorruptRecord": "broken", "allowNonNumericNumbers": "false"}
+
 
 def json_text(raw: Column | str) -> Column:
     """Basket text with every ' replaced by ", as the loader reads it."""
@@ -37,9 +41,8 @@ def parse(raw: Column | str) -> Column:
     text = json_text(raw)
     sound = F.length(F.btrim(text, F.lit(_JSON_SPACE))) > 0
     for before, after in (('{"v":', "}"), ('{"v":[', "]}")):
-        read = F.from_json(F.concat(F.lit(before), text, F.lit(after)), _CHECKED,
-                           {"columnNameOfCorruptRecord": "broken"})
-        sound = sound & read.getField("broken").isNull()
+        checked = F.from_json(F.concat(F.lit(before), text, F.lit(after)), _CHECKED, _STRICT)
+        sound = sound & checked.getField("broken").isNull()
     return F.when(sound, text)
 
 
@@ -55,6 +58,43 @@ def is_malformed(raw: Column | str, parsed: Column | None = None) -> Column:
 RAW_ITEM = "product_id string, quantity string, item_price string"
 
 
+_MARKED = f"v array<array<struct<{RAW_ITEM}>>>, broken string"
+
+
+def _mark(raw: Column) -> Column:
+    return F.xxhash64(raw).cast("string")
+
+
+def read(raw: Column | str) -> Column:
+    """A basket read in one pass, for ``items`` and ``malformed`` below.
+
+    The text is read as the first of two elements; the second holds a hash of the
+    text. Both come back, and nothing else, only if the text is one JSON value:
+    a text that closes the array early or holds several values loses the mark or
+    moves it.
+    """
+    c = F.col(raw) if isinstance(raw, str) else raw
+    text = F.concat(F.lit('{"v":['), json_text(c), F.lit(',[{"product_id":"'), _mark(c), F.lit('"}]]}'))
+    return F.from_json(text, _MARKED, _STRICT)
+
+
+def _is_plain(raw: Column, read_once: Column) -> Column:
+    """Whether the one pass has settled it: an array of objects or null."""
+    elements = read_once.getField("v")
+    mark = F.get(F.get(elements, F.lit(1)), F.lit(0)).getField("product_id")
+    return F.coalesce(read_once.getField("broken").isNull() & (F.size(elements) == 2) & (mark == _mark(raw)), F.lit(False))
+
+
+def items(raw: Column, read_once: Column) -> Column:
+    """The basket's elements with their fields as text, as ``raw_items`` gives them."""
+    return F.when(_is_plain(raw, read_once), F.get(read_once.getField("v"), F.lit(0))).otherwise(raw_items(raw))
+
+
+def malformed(raw: Column, read_once: Column) -> Column:
+    """The raw text of a basket that is not valid JSON; NULL for all others."""
+    return F.when(~_is_plain(raw, read_once) & is_malformed(raw), raw)
+
+
 def _first_char(raw: Column) -> Column:
     return F.substring(F.btrim(json_text(raw), F.lit(_JSON_SPACE)), 1, 1)
 

@@ -119,28 +119,34 @@ def _order_columns(rate: float) -> list:
     ]
 
 
-def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
-                       extra: tuple[str, ...] = ()) -> CleanedTransactions:
+def read_bookings(raw: DataFrame, rate: float = IDR_PER_EUR) -> DataFrame:
+    """Every kept booking with its basket read: one row per feed row.
+
+    Beside the order's columns and ``ingested_at`` it has ``items``, the basket's
+    elements as text, and ``malformed``, the raw text of a basket that is not valid
+    JSON. Stored once, it gives both the order lines and the quarantine.
+    """
+    orders = kept_bookings(raw).withColumn("_read", basket.read("product_metadata"))
+    text, read = F.col("product_metadata"), F.col("_read")
+    return orders.select(*_order_columns(rate), "ingested_at", basket.items(text, read).alias("items"),
+                         basket.malformed(text, read).alias("malformed"))
+
+
+def order_lines(bookings: DataFrame, rate: float = IDR_PER_EUR, extra: tuple[str, ...] = ()) -> DataFrame:
     """transaction_ods: one line per basket item, with rupiah and euro amounts.
 
-    Failed payments are kept. Bookings whose basket is NULL, empty or not an
-    array give no line; those whose basket is not valid JSON go to the
-    quarantine with their raw text. Order-level discount and fee are copied
-    onto every line. ``extra`` carries further feed columns onto the lines.
+    Failed payments are kept. Bookings whose basket is NULL, empty, malformed or
+    not an array give no line. Order-level discount and fee are copied onto
+    every line. ``extra`` carries further columns of ``read_bookings`` onto the lines.
     """
-    orders = kept_bookings(raw).withColumn("_basket", basket.parse("product_metadata"))
-    quarantine = orders.filter(F.col("_basket").isNull() & F.col("product_metadata").isNotNull()) \
-        .select("booking_id", "ingested_at", "product_metadata")
-    typed = orders.select(*_order_columns(rate), *[F.col(c) for c in extra],
-                          basket.raw_items("product_metadata", F.col("_basket")).alias("_items"))
     # One row per element. The outer form keeps Spark from copying the parse
     # into an extra filter in front of the explode; the outer row of an empty
     # or missing basket has no position and is dropped here.
-    exploded = typed.select("*", F.posexplode_outer("_items").alias("_pos", "_raw")) \
-        .filter(F.col("_pos").isNotNull()).drop("_items", "_pos")
+    exploded = bookings.select("*", F.posexplode_outer("items").alias("_pos", "_raw")) \
+        .filter(F.col("_pos").isNotNull()).drop("items", "_pos")
     item = basket.typed_item(F.col("_raw"))
     amount = item["quantity"].cast("double") * item["item_price"]
-    lines = exploded.select(
+    return exploded.select(
         "customer_id", "booking_id",
         item["product_id"].alias("product_id"),
         "payment_method", "is_payment_success", "promo_code",
@@ -152,7 +158,34 @@ def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
         "promo_amount_idr", "shipment_fee_idr",
         *extra,
     )
-    return CleanedTransactions(lines=lines, quarantine=quarantine)
+
+
+def quarantined(bookings: DataFrame) -> DataFrame:
+    """The bookings set aside because their basket is malformed, with its raw text."""
+    return bookings.filter(F.col("malformed").isNotNull()).select(
+        "booking_id", "ingested_at", F.col("malformed").alias("product_metadata"))
+
+
+def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
+                       extra: tuple[str, ...] = ()) -> CleanedTransactions:
+    """Order lines and quarantine straight from the feed; each parses the baskets it reads.
+
+    Jobs that need both store ``read_bookings`` and take them from there.
+    """
+    bookings = read_bookings(raw, rate)
+    return CleanedTransactions(lines=order_lines(bookings, rate, extra), quarantine=quarantined(bookings))
+
+
+def latest_bookings(bookings: DataFrame) -> DataFrame:
+    """The latest usable version of every booking: its basket isn't malformed and it landed last.
+
+    Rows of one booking that landed at the same time are copies; one is taken.
+    Versions are compared before the shuffle, so re-sent bookings cost little.
+    """
+    others = [c for c in bookings.columns if c not in ("booking_id", "malformed")]
+    last = bookings.filter(F.col("malformed").isNull()).groupBy("booking_id").agg(
+        F.max_by(F.struct(*others), "ingested_at").alias("last"))
+    return last.select("booking_id", "last.*")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

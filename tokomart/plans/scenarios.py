@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tokomart.plans import warehouse
 from tokomart.plans.warehouse import RunOptions
-from tokomart.sources.feeds import SCHEMAS, feed_path
+from tokomart.sources.feeds import feed_path
 from tokomart.sources.storage import new_run_dir
 
 PRIOR_AS_OF = dt.datetime(2024, 1, 1)
@@ -37,16 +37,20 @@ _lock = threading.Lock()
 _runs: dict[tuple, str] = {}
 
 
-def _landed(spark: SparkSession, data_dir: str) -> tuple:
-    """Stands for the feeds' files as they are now: their number and a digest of names, sizes and times."""
+PRIOR_FEEDS = ("transaction_feed", "customer_feed_prior", "product_feed_prior")
+CURRENT_FEEDS = ("transaction_feed", "customer_feed", "product_feed")
+
+
+def _landed(spark: SparkSession, data_dir: str, feeds: tuple[str, ...]) -> tuple:
+    """Stands for the files of some feeds as they are now: their number and a digest of names, sizes and times."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-        [feed_path(data_dir, name) for name in SCHEMAS])
+        [feed_path(data_dir, name) for name in feeds])
     digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
     return tuple(files.agg(F.count("*"), digest).first())
 
 
-def _memo(spark: SparkSession, data_dir: str, run: tuple, make) -> str:
-    k = (spark.sparkContext.applicationId, data_dir, *run, *_landed(spark, data_dir))
+def _memo(spark: SparkSession, data_dir: str, run: tuple, make, feeds: tuple[str, ...]) -> str:
+    k = (spark.sparkContext.applicationId, data_dir, *run, *_landed(spark, data_dir, feeds))
     with _lock:
         root = _runs.get(k)
         if root is not None and warehouse.is_complete(spark, root):
@@ -73,7 +77,7 @@ def first_load(spark: SparkSession, data_dir: str) -> str:
     def make():
         root = new_run_dir(spark, "first-load")
         return warehouse.build(spark, prior_feeds(spark, data_dir), root, PRIOR_AS_OF)
-    return _memo(spark, data_dir, ("first_load",), make)
+    return _memo(spark, data_dir, ("first_load",), make, PRIOR_FEEDS)
 
 
 def refreshed(spark: SparkSession, data_dir: str, fact_load: str = "incremental",
@@ -87,7 +91,8 @@ def refreshed(spark: SparkSession, data_dir: str, fact_load: str = "incremental"
         root = new_run_dir(spark, f"refresh-{fact_load}-{product_versions}")
         return warehouse.refresh(spark, current_feeds(spark, data_dir), old, root,
                                  CURRENT_AS_OF, opts)
-    return _memo(spark, data_dir, ("refresh", fact_load, product_versions, stable_promo_keys), make)
+    return _memo(spark, data_dir, ("refresh", fact_load, product_versions, stable_promo_keys), make,
+                 tuple({*PRIOR_FEEDS, *CURRENT_FEEDS}))
 
 
 def full_star(spark: SparkSession, data_dir: str, product_versions: str = "all") -> str:
@@ -100,4 +105,4 @@ def first_build(spark: SparkSession, data_dir: str) -> str:
     def make():
         root = new_run_dir(spark, "first-build")
         return warehouse.build(spark, current_feeds(spark, data_dir), root, CURRENT_AS_OF)
-    return _memo(spark, data_dir, ("first_build",), make)
+    return _memo(spark, data_dir, ("first_build",), make, CURRENT_FEEDS)

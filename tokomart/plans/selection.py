@@ -51,9 +51,10 @@ class Selection:
                 return cleaning.clean_products(self._feed("product_feed"))
             case "transaction_ods":
                 feed = ingested_before(self._feed("transaction_feed"), self.cutoff)
-                cleaned = cleaning.clean_transactions(cleaning.spread(feed))
-                write_table(cleaned.quarantine, self.root, "malformed_baskets")
-                return cleaned.lines
+                write_table(cleaning.read_bookings(cleaning.spread(feed)), self.root, "bookings")
+                bookings = read_table(self.spark, self.root, "bookings")
+                write_table(cleaning.quarantined(bookings), self.root, "malformed_baskets")
+                return cleaning.order_lines(bookings)
             case "customer_snapshot":
                 return self._history("customer", cleaning.clean_customers, history.customer_history)
             case "product_snapshot":

@@ -106,49 +106,51 @@ def run(spark: SparkSession, feeds: Feeds, root: str, as_of: dt.datetime,
     With ``previous_root`` the run is a refresh: histories advance from the
     stored ones and the fact loads on top of the stored fact. Without it, the
     run is a first build: histories start and the fact is built in full.
-    Tables are written in four stages, each waiting only for what it reads.
+    Tables are written in four stages, each waiting only for what it reads. The
+    baskets are parsed once, into a staged table.
     """
     opts = options or RunOptions()
 
-    # Stage 1: cleaned tables, rebuilt in full each run, and the calendar.
+    # Stage 1: cleaned registries, the bookings with their baskets read, and the calendar.
     tx = cleaning.spread(feeds.transactions)
     if opts.strict_baskets:
         tx = cleaning.require_valid_baskets(tx)
-    cleaned = cleaning.clean_transactions(tx)
     t = _write_stage(spark, root, opts, {
         "customer_ods": cleaning.clean_customers(feeds.customers),
         "product_ods": cleaning.clean_products(feeds.products),
-        "transaction_ods": cleaned.lines,
-        "malformed_baskets": cleaned.quarantine,
+        "bookings": cleaning.read_bookings(tx),
         "dim_date": dim_date(spark, opts.calendar_start, opts.calendar_end),
     })
-    customer_ods, product_ods, lines = t["customer_ods"], t["product_ods"], t["transaction_ods"]
+    customer_ods, product_ods = t["customer_ods"], t["product_ods"]
 
-    # Stage 2: histories and the code dimensions.
+    # Stage 2: order lines, histories and devices.
     prev_c = read_table(spark, previous_root, "customer_snapshot") if previous_root else None
     prev_p = read_table(spark, previous_root, "product_snapshot") if previous_root else None
     c_run = history.customer_history(prev_c, customer_ods, as_of)
     p_run = history.product_history(prev_p, product_ods, as_of)
-    if opts.stable_promo_keys and previous_root:
-        def promo_df():
-            return dimensions.dim_promo_extended(read_table(spark, previous_root, "dim_promo"), lines)
-    else:
-        def promo_df():
-            return dimensions.dim_promo(lines)
     t.update(_write_stage(spark, root, opts, {
+        "transaction_ods": cleaning.order_lines(t["bookings"]),
+        "malformed_baskets": cleaning.quarantined(t["bookings"]),
         "customer_snapshot": c_run.history,
         "customer_set_aside": c_run.set_aside,
         "product_snapshot": p_run.history,
         "product_set_aside": p_run.set_aside,
         "dim_device": lambda: dimensions.dim_device(customer_ods),
-        "dim_payment": lambda: dimensions.dim_payment(lines),
-        "dim_promo": promo_df,
     }))
+    lines = t["transaction_ods"]
 
-    # Stage 3: versioned dimensions.
+    # Stage 3: the other dimensions.
+    if opts.stable_promo_keys and previous_root:
+        def promo_df():
+            return dimensions.dim_promo_extended(read_table(spark, previous_root, "dim_promo"), lines)
+    else:
+        def promo_df():
+            return dimensions.dim_promo(lines)
     t.update(_write_stage(spark, root, opts, {
         "dim_customer": dimensions.dim_customer(t["customer_snapshot"]),
         "dim_product": dimensions.dim_product(t["product_snapshot"]),
+        "dim_payment": lambda: dimensions.dim_payment(lines),
+        "dim_promo": promo_df,
     }))
 
     # Stage 4: the fact.

@@ -1,7 +1,8 @@
 """Warehouse storage: one folder per layer, one Parquet table per folder.
 
 A warehouse is a root folder with the layers ``ods``, ``snapshots``,
-``marts``, ``quarantine`` and ``staging`` (a load's batch before it is merged). Jobs never modify a table in place: a refresh
+``marts``, ``quarantine`` and ``staging`` (baskets read once, a load's batch before it
+is merged). Jobs never modify a table in place: a refresh
 reads one root and writes another, so a failed run leaves the old one whole.
 Scratch and state live under the shared folder the session names in
 ``spark.checkpoint.dir``.
@@ -34,6 +35,7 @@ TABLE_LAYER = {
     "malformed_baskets": "quarantine",
     "customer_set_aside": "quarantine",
     "product_set_aside": "quarantine",
+    "bookings": "staging",
     "fact_batch": "staging",
     "fact_batch_keys": "staging",
 }
