@@ -80,6 +80,13 @@ def test_vectors_equal_all_pairs(spark):
     assert found.kept.tolist() == (group == np.arange(len(rows))).tolist()
 
 
+def test_tiny_and_huge_vectors_leave_other_links_alone(spark):
+    rows = [[1.0, 2.0, 3.0], [1.01, 2.0, 3.0], [1e-200, 2e-200, 3e-200], [1e300, -2e300, 0.0], [5e-324, -1e-323, 0.0], [0.0, 0.0, -7.0]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    found = sorted(map(tuple, vectors.similar_vectors(table).select("vec_id", "n_links", "component_id").collect()))
+    assert found == [(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 1, 3), (4, 1, 3), (5, 0, 5)]
+
+
 def test_chat_reads_back_exactly(spark, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.tiktoken"
     # Made-up turns that imitate control strings and escapes.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -195,6 +196,22 @@ def test_common_loose_styles_are_redacted_too(documents, rng):
     assert not missed, (len(missed), missed[:5])
 
 
+def test_numbers_and_lists_of_any_length_are_read(documents):
+    # Made-up addresses and numbers.
+    zeros, many = "0" * 5000 + ".1.1.1", " ".join(f"u{i}@mail.example.com 10.0.{i % 256}.1" for i in range(50_000))
+    started = time.monotonic()
+    found = {r.doc_id: r for r in privacy.find_personal_data(documents([zeros, many, "9" * 6000 + ".1.1.1"])).collect()}
+    assert [len(found[i].strict) for i in range(3)] == [1, 100_000, 0]
+    assert time.monotonic() - started < 60
+
+
+def test_ranges_that_overlap_no_span():
+    free = privacy.free_of([(2, "ip", 5), (4, "card", 9), (9, "ip", 10), (20, "ip", 30)])
+    for start in range(35):
+        for end in range(start + 1, 36):
+            assert free(start, end) == all(end <= a or b <= start for a, b in ((2, 5), (4, 9), (9, 10), (20, 30)))
+
+
 def test_digits_can_rule_out_a_kind():
     # Made-up numbers.
     assert privacy.is_refuted("card", "4111 1111 1111 1112") and not privacy.is_refuted("card", "4111.1111.1111.1111")

@@ -25,7 +25,7 @@ from tokomart.llm.words import slices, split_words
 #: Signs that no phrase crosses.
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
 #: Bytes of text whose phrases are counted together before the exchange.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_500_000
 #: Base of the polynomial, an odd number, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -44,10 +44,11 @@ class Runs:
         named = pc.dictionary_encode(pc.fill_null(languages, "und"))
         self.languages = named.dictionary
         self.language = np.repeat(named.indices.to_numpy(), np.diff(words.bounds))
-        spoken = np.array([w not in ("", ".") for w in self.distinct.to_pylist()], bool)
+        names = self.distinct.to_pylist()
+        spoken = np.array([name not in ("", ".") for name in names], bool)
         #: inside[n][i]: whether the n words from i on lie between two breaks.
         self.inside = {1: spoken[self.codes]}
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.distinct.to_pylist()], np.uint64)
+        hashes = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
         seeds = np.array([xxhash.xxh64_intdigest(x, 1) for x in self.languages.to_pylist()], np.uint64)
         powers = np.cumprod(np.full(len(self.codes), BASE, np.uint64))
         self.prefix = np.concatenate([np.zeros(1, np.uint64),

@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon, matched after folding look-alike characters.
 
-The lexicon holds beginnings of words that occur in far more contexts of toxic
-than of clean texts. Phrases in which such a word is common in clean texts are
+The lexicon holds beginnings of words, and whole short words, that surely occur in far
+more contexts of toxic than of clean texts. Phrases in which such a word is common in clean texts are
 exceptions. A text's score follows from the summed weights of its matches in
 relation to its length.
 """
@@ -9,6 +9,7 @@ relation to its length.
 from __future__ import annotations
 
 import functools
+import math
 from typing import NamedTuple
 
 import ahocorasick
@@ -30,8 +31,13 @@ FOLD |= {ord(c): " " for c in "\t\n\v\f\r\"#%&'()*+,-./:;<=>?[\\]^_`{}~«»„
 
 #: Labelled texts that the lexicon is learnt from at most.
 SAMPLE = 20_000
-#: Shortest and longest beginning of a word, different contexts it needs in toxic texts, and the least weight.
-SHORTEST, LONGEST, CONTEXTS, LEAST_WEIGHT = 4, 12, 12, 3.0
+#: Shortest and longest beginning of a word; shorter words count whole.
+SHORTEST, LONGEST = 4, 12
+#: Different toxic texts that a term needs.
+TEXTS = 3
+#: A term must be this many times as frequent in toxic texts as in clean ones, even at the lower end of what its few
+#: uses leave open: so many standard errors below the estimate.
+RATIO, ERRORS = 7, 1.5
 #: Clean texts that make a phrase an exception.
 EXCEPTION_TEXTS = 3
 
@@ -110,17 +116,21 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return Lexicon({}, (), (-5.0, 0.0, 0.0))
     words = F.filter(F.split(folded("text"), " "), lambda w: w != "")
     pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get(F.col("words"), i - 1)).alias("before")))
-    uses = stage.keep(texts.select("toxic", words.alias("words")).select("toxic", F.explode(pairs).alias("p"))
-                      .groupBy("p.word", "p.before").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    read = texts.select("toxic", words.alias("words")).withColumn("text", F.xxhash64(F.slice("words", 1, 12)))
+    spoken = read.select("toxic", "text", F.explode(pairs).alias("p")).select("toxic", "text", "p.*")
+    uses = stage.keep(spoken.groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     bad, good = F.sum((F.col("toxic") > 0).cast("int")), F.sum((F.col("clean") > 0).cast("int"))
     total = uses.agg(bad.alias("bad"), good.alias("good")).first()
     weight = F.log((F.col("bad") + 0.5) / total.bad) - F.log((F.col("good") + 0.5) / total.good)
-    beginnings = F.transform(F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.length("word"))),
-                             lambda n: F.substring("word", F.lit(1), n))
-    terms = (uses.groupBy("word").agg(bad.alias("bad"), good.alias("good")).where(F.length("word") >= SHORTEST)
-             .select(F.explode(beginnings).alias("term"), "bad", "good")
-             .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-             .where(F.col("bad") >= CONTEXTS).select("term", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT))
+    error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    beginnings = F.when(F.length("word") < SHORTEST, F.array(F.concat("word", F.lit(" ")))).otherwise(F.transform(
+        F.sequence(F.lit(SHORTEST), F.greatest(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.length("word")))),
+        lambda n: F.substring("word", F.lit(1), n)))
+    toxic_texts = spoken.where("toxic = 1").groupBy("word").agg(F.count_distinct("text").alias("texts"))
+    terms = (uses.groupBy("word").agg(bad.alias("bad"), good.alias("good")).join(toxic_texts, "word", "left")
+             .select(F.explode(beginnings).alias("term"), "bad", "good", "texts")
+             .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "texts")]).where(F.col("texts") >= TEXTS)
+             .where(weight - ERRORS * error >= math.log(RATIO)).select("term", weight.alias("weight")))
     weights: dict[str, float] = {}
     for term, value in sorted(map(tuple, terms.collect())):
         if not any(term[:n] in weights for n in range(SHORTEST, len(term))):
@@ -128,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     listed = docs.sparkSession.createDataFrame([(t,) for t in weights], "term string")
     clean_phrases = uses.where(f"clean >= {EXCEPTION_TEXTS} and toxic = 0 and before is not null")
     exceptions = tuple(sorted(" ".join(row) for row in clean_phrases.join(
-        F.broadcast(listed), F.expr("startswith(word, term)")).select("before", "word").distinct().collect()))
+        F.broadcast(listed), F.expr("startswith(word || ' ', term)")).select("before", "word").distinct().collect()))
     shown = stage.keep(texts.select(F.col("toxic").alias("label"), array_to_vector(
         _features(F.col("text"), weights, exceptions)).alias("features")))
     curve = LogisticRegression(regParam=1e-3, standardization=False).fit(shown)

@@ -32,11 +32,17 @@ def principal_components(rows: np.ndarray) -> np.ndarray:
     return np.linalg.eigh(rows.T @ rows)[1][:, ::-1]
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one. Powers of two are taken out first, so that squares neither vanish nor overflow."""
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 class Block:
     """Unit vectors with their turned components and the lengths of what follows every step."""
 
     def __init__(self, vectors: np.ndarray, turn: np.ndarray):
-        self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.unit = unit(vectors)
         turned = self.unit @ turn
         squares = np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1]
         self.turned = turned.astype(np.float32)
@@ -113,7 +119,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_
         alike = distinct.where(F.col("size") == size).drop("size")
         share = max(1, count // SAMPLE)
         sample = np.array([r.vector for r in alike.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("vector").collect()], float)
-        turn = principal_components(sample.reshape(-1, size) / np.linalg.norm(sample.reshape(-1, size), axis=1, keepdims=True))
+        turn = principal_components(unit(sample.reshape(-1, size)))
         blocks = -(-count // min(BLOCK_ROWS, max(1, BLOCK_NUMBERS // size)))
         own = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
         meets = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda other: F.struct(
