@@ -53,7 +53,7 @@ def odd() -> str:
 
 
 FEEDS = ("transaction_feed", "customer_feed", "customer_feed_prior", "product_feed",
-         "product_feed_prior")
+         "product_feed_prior", "refund_feed")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -37,7 +37,7 @@ def rows(df):
 def test_stream_ods_equals_batch_after_restart(spark, landed):
     feed, landing = landed
     p = paths(spark, "ods")
-    jobs.run_with_restarts(lambda now: jobs.ods_stream(spark, landing, p, 1, now), (2,))
+    jobs.run_with_restarts(lambda: jobs.ods_stream(spark, landing, p, 1), (2,))
     assert_same_rows(rows(jobs.streamed_lines(spark, p)),
                      rows(cleaning.clean_transactions(feed).lines), "stream ods")
 
@@ -56,10 +56,10 @@ def test_upsert_and_restart_equal_brute_force(spark, landed):
     expected = rows(latest_paid_lines(feed))
     p = paths(spark, "upsert")
     jobs.run_to_end(jobs.upsert_stream(spark, landing, p, 1))
-    assert_same_rows(rows(jobs.compact_paid_lines(spark, p)), expected, "upsert")
+    assert_same_rows(rows(jobs.current_paid_lines(spark, p)), expected, "upsert")
     p2 = paths(spark, "restart")
-    jobs.run_with_restarts(lambda now: jobs.upsert_stream(spark, landing, p2, 2, now), (1, 2))
-    assert_same_rows(rows(jobs.compact_paid_lines(spark, p2)), expected, "restart")
+    jobs.run_with_restarts(lambda: jobs.upsert_stream(spark, landing, p2, 2), (1, 2))
+    assert_same_rows(rows(jobs.current_paid_lines(spark, p2)), expected, "restart")
 
 
 def test_hourly_revenue_equals_batch(spark, landed):

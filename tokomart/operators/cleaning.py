@@ -176,18 +176,21 @@ def clean_transactions(raw: DataFrame, rate: float = IDR_PER_EUR,
     return CleanedTransactions(lines=order_lines(bookings, rate, extra), quarantine=quarantined(bookings))
 
 
-def latest_bookings(bookings: DataFrame) -> DataFrame:
-    """The latest usable version of every booking: its basket isn't malformed and it landed last.
+def latest_versions(bookings: DataFrame) -> DataFrame:
+    """The row of every booking that landed last; rows that landed at the same time are copies, of which one is taken.
 
-    Rows of one booking that landed at the same time are copies; one is taken.
     Versions are compared before the shuffle, so re-sent bookings cost little.
     """
-    others = [c for c in bookings.columns if c not in ("booking_id", "malformed")]
-    last = bookings.filter(F.col("malformed").isNull()).groupBy("booking_id").agg(
-        F.max_by(F.struct(*others), "ingested_at").alias("last"))
+    others = [c for c in bookings.columns if c != "booking_id"]
+    last = bookings.groupBy("booking_id").agg(F.max_by(F.struct(*others), "ingested_at").alias("last"))
     return last.select("booking_id", "last.*")
 
 
+def latest_bookings(bookings: DataFrame) -> DataFrame:
+    """The latest version of every booking of ``read_bookings`` whose basket isn't malformed."""
+    return latest_versions(bookings.filter(F.col("malformed").isNull()).drop("malformed"))
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks when they land in fewer.
 

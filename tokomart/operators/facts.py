@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokomart.functions.calendar_keys import hour_key, key_hour
+from tokomart.functions.money import to_eur
+from tokomart.functions.text import trim_spaces
 
 FACT_COLUMNS = (
     "booking_id", "fk_customer", "fk_date", "fk_device", "fk_promo", "fk_payment",
@@ -136,6 +138,20 @@ def fact_rows(lines: DataFrame, customer_ods: DataFrame, dim_customer: DataFrame
     )
 
 
+def refund_rows(refunds: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The refund fact: one row per refund_id, with the product's current version and the hour of the refund.
+
+    Rows that share a refund_id are copies. Cancellations name no product; like
+    popular products they are spread over several tasks.
+    """
+    single = refunds.dropDuplicates(["refund_id"])
+    joined = salted_left_join(single, product_lookup(dim_product, "current"), "product_id", hot_keys(single, "product_id"))
+    amount = F.col("refund_amount").cast("double")
+    return joined.select("refund_id", "booking_id", trim_spaces("refund_type").alias("refund_type"), "fk_product",
+                         hour_key("refunded_at").alias("fk_date"), "quantity", to_eur(amount).alias("refund_amount_eur"),
+                         amount.alias("refund_amount_idr"))
+
+
 def high_water_mark(fact: DataFrame | None) -> int | None:
     """Largest order-hour key of a stored fact; None when it has none.
 

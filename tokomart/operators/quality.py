@@ -33,13 +33,24 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         "p.column_name", "p.null_rows", F.col("_total").alias("total_rows"))
 
 
-def orphan_keys(fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    """Non-NULL foreign keys with no dimension row: column_name, key_value, fact_rows."""
-    keys = fact.filter(F.col(fk).isNotNull()).groupBy(fk).agg(
+def orphan_keys(fact: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL foreign keys with no dimension row: column_name, key_value, fact_rows.
+
+    ``references`` has for each foreign key a table of one column, the known keys.
+    The fact is read once and reduced to counted keys, on which all references
+    are checked together.
+    """
+    texts = [fk for fk in references if dict(fact.dtypes)[fk] == "string"]
+    keys = F.explode(F.array(*[F.struct(
+        F.lit(fk).alias("column_name"), (F.col(fk) if fk in texts else F.lit(None).cast("string")).alias("text"),
+        (F.lit(None).cast("long") if fk in texts else F.col(fk).cast("long")).alias("number")) for fk in references]))
+    counted = fact.select(keys.alias("k")).groupBy("k.column_name", "k.text", "k.number").agg(
         F.count(F.lit(1)).cast("long").alias("fact_rows"))
-    missing = keys.join(dim.select(F.col(pk).alias(fk)), fk, "left_anti")
-    return missing.select(F.lit(fk).alias("column_name"), key_text(F.col(fk)).alias("key_value"),
-                          "fact_rows")
+    used = counted.select("column_name", F.coalesce("text", key_text(F.col("number"))).alias("key_value"), "fact_rows")
+    known = union_all([keys_.select(F.lit(fk).alias("column_name"), key_text(F.col(keys_.columns[0])).alias("key_value"))
+                       for fk, keys_ in references.items()])
+    return used.filter(F.col("key_value").isNotNull()).join(known, ["column_name", "key_value"], "left_anti") \
+        .select("column_name", "key_value", "fact_rows")
 
 
 def unaccepted_values(df: DataFrame, table_name: str, column: str,
@@ -55,17 +66,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("null_count", T.LongType()),
-    T.StructField("distinct_count", T.LongType()),
-    T.StructField("min_value", T.StringType()),
-    T.StructField("max_value", T.StringType()),
-])
-
-
 def _render(c, dtype) -> F.Column:
     if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -75,23 +75,16 @@ def _render(c, dtype) -> F.Column:
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, exact distinct values, minimum and maximum of every column.
 
-    One aggregate over the table; minimum and maximum are taken in the
-    column's own type and then rendered as text.
+    Each column is read by itself and reduced to counted values, which give all
+    its figures; no row is copied. Minimum and maximum are taken in the column's
+    own type and then rendered as text.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).cast("long").alias(f"n{i}"),
-                 F.count_distinct(c).cast("long").alias(f"d{i}"),
-                 _render(F.min(c), f.dataType).alias(f"lo{i}"),
-                 _render(F.max(c), f.dataType).alias(f"hi{i}")]
-    stats = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                 F.col(f"d{i}").alias("distinct_count"), F.col(f"lo{i}").alias("min_value"),
-                 F.col(f"hi{i}").alias("max_value"))
-        for i, f in enumerate(fields)]))
-    return stats.select(F.col("_rows"), rows.alias("r")).select(
-        F.lit(table_name).alias("table_name"), "r.column_name", F.col("_rows").alias("row_count"),
-        "r.null_count", "r.distinct_count", "r.min_value", "r.max_value")
+    def column(field: T.StructField) -> DataFrame:
+        value, total = F.col("value"), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        counted = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        return counted.agg(total("rows").alias("row_count"), total(F.when(value.isNull(), F.col("rows"))).alias("null_count"),
+                           F.count(value).cast("long").alias("distinct_count"), _render(F.min(value), field.dataType).alias("min_value"),
+                           _render(F.max(value), field.dataType).alias("max_value")) \
+            .select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+    return union_all([column(field) for field in df.schema.fields])

@@ -64,9 +64,8 @@ def check_fact_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_violations(spark: SparkSession, root: str) -> DataFrame:
-    fact = read_table(spark, root, "fact_sales")
-    return quality.union_all([quality.orphan_keys(fact, fk, read_table(spark, root, dim), pk)
-                              for fk, dim, pk in FACT_REFERENCES])
+    return quality.orphan_keys(read_table(spark, root, "fact_sales"),
+                               {fk: read_table(spark, root, dim).select(pk) for fk, dim, pk in FACT_REFERENCES})
 
 
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,8 @@ class Selection:
                 inputs = ("transaction_ods", "customer_ods", "dim_customer", "dim_product", "dim_device",
                           "dim_promo", "dim_payment")
                 return facts.fact_rows(*map(self.table, inputs))
+            case "fact_refunds":
+                return facts.refund_rows(self._feed("refund_feed"), self.table("dim_product"))
         raise ValueError(f"the warehouse has no table {name}")
 
     def _history(self, entity: str, clean, advance) -> DataFrame:

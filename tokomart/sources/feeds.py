@@ -1,4 +1,4 @@
-"""The three raw feeds of the shop and how they are loaded.
+"""The raw feeds of the shop and how they are loaded.
 
 Feeds land either as Parquet tables or as header CSV files. Both loaders use
 the declared schemas below, never inference, so a column that changes type
@@ -59,12 +59,23 @@ PRODUCT_FEED = T.StructType([
     T.StructField("productDisplayName", T.StringType()),
 ])
 
+REFUND_FEED = T.StructType([
+    T.StructField("refund_id", T.LongType()),
+    T.StructField("booking_id", T.StringType()),
+    T.StructField("refund_type", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("refund_amount", T.LongType()),
+    T.StructField("refunded_at", T.StringType()),
+])
+
 SCHEMAS = {
     "transaction_feed": TRANSACTION_FEED,
     "customer_feed": CUSTOMER_FEED,
     "customer_feed_prior": CUSTOMER_FEED,
     "product_feed": PRODUCT_FEED,
     "product_feed_prior": PRODUCT_FEED,
+    "refund_feed": REFUND_FEED,
 }
 
 # Text form of timestamps in feed CSV files (microseconds kept).

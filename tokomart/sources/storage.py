@@ -32,6 +32,8 @@ TABLE_LAYER = {
     "dim_payment": "marts",
     "dim_promo": "marts",
     "fact_sales": "marts",
+    "fact_refunds": "marts",
+    "line_net_sales": "marts",
     "malformed_baskets": "quarantine",
     "customer_set_aside": "quarantine",
     "product_set_aside": "quarantine",

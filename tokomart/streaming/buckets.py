@@ -1,0 +1,67 @@
+"""A stored table that micro-batches merge into, bucket by bucket.
+
+Rows are dealt to buckets by a hash of their key. A merge rewrites only the buckets
+that its batch touches, into a folder named by the batch, and then records which
+batch wrote each bucket last. Readers follow that record, so the table is whole and
+current after every batch: a merge that stops part-way is never seen, and one that
+runs again replaces its own folder and starts from the same rows.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Buckets of a table; a merge holds one bucket in a task, so large tables need more of them.
+BUCKETS = 64
+
+
+class BucketedTable:
+    """``path`` is the table's own folder; ``key`` decides a row's bucket."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = BUCKETS):
+        self.spark, self.path, self.schema, self.key, self.buckets = spark, path, schema, key, buckets
+
+    def _record(self, before: int | None = None) -> dict[int, int]:
+        """The batch that wrote each bucket last, as of the last merge, or the last one before a batch."""
+        try:
+            records = self.spark.read.schema("bucket int, written bigint, batch bigint").parquet(os.path.join(self.path, "record"))
+        except AnalysisException:  # nothing has been merged yet
+            return {}
+        if before is not None:
+            records = records.where(F.col("batch") < before)
+        last = records.agg(F.max("batch")).first()[0]
+        return {row.bucket: row.written for row in records.where(F.col("batch") == last).collect()}
+
+    def _stored(self, record: dict[int, int]) -> DataFrame:
+        if not record:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[
+            os.path.join(self.path, "rows", f"batch={written}", f"bucket={bucket}") for bucket, written in sorted(record.items())])
+
+    def rows(self) -> DataFrame:
+        """The table as the last merge left it; empty before the first."""
+        return self._stored(self._record())
+
+    def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets of the batch's keys by ``combine`` of their stored rows and the batch.
+
+        ``combine`` must keep at least one row of every key.
+        """
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [row.bucket for row in batch.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        known = self._record(before=batch_id)
+        stored = self._stored({b: written for b, written in known.items() if b in touched})
+        merged = combine(stored.unionByName(batch)).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(self.path, "rows", f"batch={batch_id}"))
+        record = list((known | dict.fromkeys(touched, batch_id)).items())
+        self.spark.createDataFrame(record, "bucket int, written bigint").coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(self.path, "record", f"batch={batch_id}"))

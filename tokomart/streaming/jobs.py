@@ -6,15 +6,17 @@ kept in a checkpoint folder, so a stopped job restarts where it left off.
 
 Sinks are written so that a micro-batch replayed after a failure leaves the
 same result: stateless jobs use the exactly-once file sink; jobs that write
-from ``foreachBatch`` overwrite a folder of their own per batch id. Where a
-result keeps only one version of a key (latest or first arrival), each batch
-writes the versions it saw and readers resolve them (merge on read), so the
-outcome does not depend on how the feed was cut into batches.
+from ``foreachBatch`` overwrite a folder of their own per batch id. Paid lines are
+kept in a bucketed table that is current after every batch. Where another result keeps
+only one version of a key (an hour's last update, a first arrival), each batch writes
+the versions it saw and readers resolve them. No outcome depends on how the feed
+was cut into batches.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokomart.functions import basket
 from tokomart.operators import cleaning
 from tokomart.sources.feeds import TRANSACTION_FEED
+from tokomart.streaming.buckets import BucketedTable
 
 BATCH = "batch_id"
 
@@ -81,11 +83,10 @@ def ods_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
     lines_path, quarantine_path = paths.table("transaction_ods"), paths.table("malformed_baskets")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cleaned = cleaning.clean_transactions(batch)
-        write_batch(cleaned.lines, lines_path, batch_id)
-        write_batch(cleaned.quarantine, quarantine_path, batch_id)
-        batch.unpersist()
+        bookings = cleaning.read_bookings(batch).persist()
+        write_batch(cleaning.order_lines(bookings), lines_path, batch_id)
+        write_batch(cleaning.quarantined(bookings), quarantine_path, batch_id)
+        bookings.unpersist()
 
     w = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(each) \
         .option("checkpointLocation", paths.checkpoint("transaction_ods"))
@@ -103,33 +104,25 @@ UPSERT_COLUMNS = ("booking_id", "customer_id", "product_id", "payment_method", "
                   "shipment_fee_eur", "ingested_at")
 
 
-def latest_in_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A batch's latest usable version of each booking, and that version's paid lines.
+def paid_bookings(spark: SparkSession, paths: StreamPaths) -> BucketedTable:
+    """The stored table of every booking's latest version with its basket read, one row per booking.
 
-    Usable: passes the cleaning filters and has no malformed basket. Copies of
-    one version (same booking and landing time) count once.
+    Unpaid and empty versions stay, so that an older paid one landing later cannot
+    come back.
     """
-    usable = cleaning.kept_bookings(batch).filter(~basket.is_malformed("product_metadata")) \
-        .dropDuplicates(["booking_id", "ingested_at"])
-    last = usable.groupBy("booking_id").agg(F.max("ingested_at").alias("ingested_at"))
-    latest = usable.join(last, ["booking_id", "ingested_at"], "left_semi")
-    versions = latest.select("booking_id", "ingested_at")
-    lines = cleaning.clean_transactions(latest, extra=("ingested_at",)).lines \
-        .filter(F.col("is_payment_success")).select(*UPSERT_COLUMNS)
-    return versions, lines
+    empty = spark.createDataFrame([], TRANSACTION_FEED)
+    return BucketedTable(spark, paths.table("latest_bookings"), cleaning.latest_bookings(cleaning.read_bookings(empty)).schema, "booking_id")
 
 
 def upsert_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
                   files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Record each micro-batch's latest booking versions and their paid lines."""
-    versions_path, lines_path = paths.table("booking_versions"), paths.table("paid_line_versions")
+    """Put each micro-batch's latest booking versions into the stored table."""
+    table = paid_bookings(spark, paths)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        versions, lines = latest_in_batch(batch)
-        write_batch(versions, versions_path, batch_id)
-        write_batch(lines, lines_path, batch_id)
-        batch.unpersist()
+        latest = cleaning.latest_bookings(cleaning.read_bookings(batch)).persist()
+        table.merge(latest, batch_id, cleaning.latest_versions)
+        latest.unpersist()
 
     w = landing_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(each) \
         .option("checkpointLocation", paths.checkpoint("paid_lines_upsert"))
@@ -137,25 +130,9 @@ def upsert_stream(spark: SparkSession, landing_dir: str, paths: StreamPaths,
 
 
 def current_paid_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Paid lines of each booking's latest version over all batches.
-
-    The latest version is the greatest landing time; when copies of it came in
-    several batches, the last such batch supplies the lines. A booking whose
-    latest version is unpaid or empty has no rows.
-    """
-    versions = read_batches(spark, paths.table("booking_versions"))
-    latest = versions.groupBy("booking_id").agg(
-        F.max(F.struct("ingested_at", BATCH)).alias("v")).select(
-        "booking_id", F.col("v.ingested_at").alias("ingested_at"), F.col(f"v.{BATCH}").alias(BATCH))
-    lines = read_batches(spark, paths.table("paid_line_versions"))
-    return lines.join(latest, ["booking_id", "ingested_at", BATCH], "left_semi").select(*UPSERT_COLUMNS)
-
-
-def compact_paid_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Materialise the resolved table of current paid lines and read it back."""
-    out = paths.table("paid_lines")
-    current_paid_lines(spark, paths).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Paid lines of each booking's latest version, as of the last finished batch."""
+    paid = paid_bookings(spark, paths).rows().filter(F.col("is_payment_success"))
+    return cleaning.order_lines(paid, extra=("ingested_at",)).select(*UPSERT_COLUMNS)
 
 
 # Hourly paid revenue, counting late rows.
@@ -279,22 +256,24 @@ def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, poll_seconds: float = 0.2) -> None:
-    """Stop a running query once it has finished ``batches`` micro-batches."""
-    import time
+    """Stop a query once it has finished ``batches`` micro-batches, or let it end by itself before."""
     while query.isActive:
         progress = query.lastProgress
         if progress is not None and progress.get("batchId", -1) + 1 >= batches:
             break
         time.sleep(poll_seconds)
     query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def run_with_restarts(start: Callable[[bool], StreamingQuery], stops: tuple[int, ...]) -> None:
+def run_with_restarts(start: Callable[[], StreamingQuery], stops: tuple[int, ...]) -> None:
     """Run a job, stopping it after each count in ``stops``, then to the end.
 
-    ``start(available_now)`` starts the job from its checkpoint. Each stop may
-    interrupt a batch part-way; the restart replays it.
+    ``start()`` starts the job from its checkpoint over what has landed. Each stop may
+    interrupt a batch part-way; the restart replays it. If fewer batches land, the
+    job has ended before it is stopped.
     """
     for batches in stops:
-        stop_after_batches(start(False), batches)
-    run_to_end(start(True))
+        stop_after_batches(start(), batches)
+    run_to_end(start())
