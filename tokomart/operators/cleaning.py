@@ -132,6 +132,24 @@ def read_bookings(raw: DataFrame, rate: float = IDR_PER_EUR) -> DataFrame:
                          basket.malformed(text, read).alias("malformed"))
 
 
+def _elements(bookings: DataFrame) -> DataFrame:
+    """One row per basket element, its fields as text in ``_raw``.
+
+    The outer form keeps Spark from copying the parse into an extra filter in
+    front of the explode; the outer row of an empty or missing basket has no
+    position and is dropped here.
+    """
+    return bookings.select("*", F.posexplode_outer("items").alias("_pos", "_raw")) \
+        .filter(F.col("_pos").isNotNull()).drop("items", "_pos")
+
+
+def item_prices(bookings: DataFrame) -> DataFrame:
+    """The unit price of every basket element that names its product and a price, paid or not."""
+    item = basket.typed_item(F.col("_raw"))
+    return _elements(bookings).select(item["product_id"].alias("product_id"), item["item_price"].alias("price_idr"),
+                                      "created_at").dropna()
+
+
 def order_lines(bookings: DataFrame, rate: float = IDR_PER_EUR, extra: tuple[str, ...] = ()) -> DataFrame:
     """transaction_ods: one line per basket item, with rupiah and euro amounts.
 
@@ -139,14 +157,9 @@ def order_lines(bookings: DataFrame, rate: float = IDR_PER_EUR, extra: tuple[str
     not an array give no line. Order-level discount and fee are copied onto
     every line. ``extra`` carries further columns of ``read_bookings`` onto the lines.
     """
-    # One row per element. The outer form keeps Spark from copying the parse
-    # into an extra filter in front of the explode; the outer row of an empty
-    # or missing basket has no position and is dropped here.
-    exploded = bookings.select("*", F.posexplode_outer("items").alias("_pos", "_raw")) \
-        .filter(F.col("_pos").isNotNull()).drop("items", "_pos")
     item = basket.typed_item(F.col("_raw"))
     amount = item["quantity"].cast("double") * item["item_price"]
-    return exploded.select(
+    return _elements(bookings).select(
         "customer_id", "booking_id",
         item["product_id"].alias("product_id"),
         "payment_method", "is_payment_success", "promo_code",

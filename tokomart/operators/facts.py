@@ -17,12 +17,15 @@ and appends all candidates.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokomart.functions.calendar_keys import hour_key, key_hour
+from tokomart.functions.calendar_keys import CALENDAR_START, hour_key, key_hour
 from tokomart.functions.money import to_eur
 from tokomart.functions.text import trim_spaces
 
@@ -216,3 +219,26 @@ def incremental_rows(existing: DataFrame | None, rows_from: Callable[[int | None
     batch = store("fact_batch", rows_from(first).filter(F.col("fk_date") >= first).select(*FACT_COLUMNS))
     keys = REPLACE_KEYS if lookback_hours is None else ("booking_id",)
     return delete_insert(existing, batch, keys, store), mark
+
+
+def months_reloaded(existing: DataFrame, lines: DataFrame, rows_of: Callable[[DataFrame], DataFrame],
+                    months: Iterable[str]) -> DataFrame:
+    """The stored fact with all rows of some order months ('2021-01') replaced by rows built anew from the lines.
+
+    ``rows_of`` turns order lines into fact rows. Rows of other months and rows
+    without an order hour stay as stored, keys included. Both sides are chosen by
+    ranges, which the Parquet scans use to skip row groups, and nothing is
+    shuffled to merge them.
+    """
+    starts = [dt.datetime.strptime(month, "%Y-%m") for month in months]
+    spans = [(start, (start + dt.timedelta(days=31)).replace(day=1)) for start in starts]
+
+    def key(at: dt.datetime) -> int:
+        return (at - CALENDAR_START) // dt.timedelta(hours=1) + 1
+
+    ordered = reduce(or_, ((F.col("created_at") >= F.lit(str(start)).cast("timestamp_ntz"))
+                           & (F.col("created_at") < F.lit(str(end)).cast("timestamp_ntz")) for start, end in spans), F.lit(False))
+    inside = reduce(or_, ((F.col("fk_date") >= key(start)) & (F.col("fk_date") < key(end)) for start, end in spans), F.lit(False))
+    kept = existing.filter(F.col("fk_date").isNull() | ~inside)
+    fresh = rows_of(lines.filter(ordered)).filter(inside)
+    return kept.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS))

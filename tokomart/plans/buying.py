@@ -1,11 +1,16 @@
-"""How customers buy: products bought together, and the time between orders."""
+"""How customers buy: products bought together, what to suggest next, and the time between orders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokomart.operators.facts import hot_keys, salted_left_join
 from tokomart.plans import tables
+from tokomart.sources.storage import new_run_dir
+
+# Each product lends its buyers this many of its neighbours; each buyer is also offered as many best-sellers.
+NEIGHBOURS = 20
 
 
 def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -29,6 +34,34 @@ def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
                                                (F.col("orders_together") / F.col("baskets")).alias("share"))
 
 
+def suggestions(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Up to ``k`` products for each buyer that the buyer has not bought, best first.
+
+    A product scores the sum, over the products bought, of the share of their
+    orders that hold it too. So what orders like the buyer's hold comes first;
+    best-sellers, with a score of 0, fill the places left. Only a buyer who has all of
+    these already gets fewer than ``k``. Ties go to the product with more buyers, then
+    to the smaller id. Lines without a buyer or product are left out.
+    """
+    spark, folder = lines.sparkSession, new_run_dir(lines.sparkSession, "suggestions")
+    (lines.where("is_payment_success and customer_id is not null and product_id is not null")
+     .select("customer_id", "product_id").distinct().write.parquet(f"{folder}/bought"))
+    bought_together(lines, NEIGHBOURS).select("product_id", "also_product_id", "share").write.parquet(f"{folder}/together")
+    bought, together = spark.read.parquet(f"{folder}/bought"), spark.read.parquet(f"{folder}/together")
+
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    best = [row.product_id for row in buyers.orderBy(F.desc("buyers"), "product_id").limit(NEIGHBOURS).collect()]
+    near = salted_left_join(bought, together, "product_id", hot_keys(bought, "product_id")).select(
+        "customer_id", F.col("also_product_id").alias("product_id"), "share").dropna()
+    popular = bought.select("customer_id").distinct().select(
+        "customer_id", F.explode(F.lit(best).cast("array<bigint>")).alias("product_id"), F.lit(0.0).alias("share"))
+    scored = near.unionByName(popular).groupBy("customer_id", "product_id").agg(F.round(F.sum("share"), 9).alias("score"))
+    fresh = scored.join(bought, ["customer_id", "product_id"], "left_anti").join(buyers, "product_id")
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "product_id", "score")
+
+
 def days_between_orders(lines: DataFrame) -> DataFrame:
     """How many days pass between a buyer's consecutive paid orders, with the share up to each number of days.
 
@@ -57,3 +90,8 @@ def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive paid orders, over all buyers."""
     return days_between_orders(tables.transaction_ods(spark, data_dir))
+
+
+def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to suggest to each buyer, from orders that resemble the buyer's own."""
+    return suggestions(tables.transaction_ods(spark, data_dir))

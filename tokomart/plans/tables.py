@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tokomart.functions.calendar_keys import key_hour
 from tokomart.operators import cleaning, dimensions, facts
-from tokomart.plans import scenarios
+from tokomart.plans import scenarios, warehouse
 from tokomart.plans.selection import Selection
 from tokomart.sources.feeds import read_feed
 from tokomart.sources.storage import new_run_dir, read_table, table_exists, write_table
 
+# The months on both sides of the first load's cutoff, where late bookings are missed most.
+BACKFILL_MONTHS = ("2020-12", "2021-01")
+
 
 def _own_table(name: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +80,12 @@ def fact_sales_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, scenarios.refreshed(spark, data_dir, "lookback"), "fact_sales")
 
 
+def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incrementally loaded fact after its order months around the first load were loaded again."""
+    root = warehouse.backfill(spark, scenarios.refreshed(spark, data_dir), new_run_dir(spark, "backfill"), BACKFILL_MONTHS)
+    return read_table(spark, root, "fact_sales")
+
+
 def dim_promo_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first load's promo dimension extended with the codes seen since."""
     existing = Selection(spark, data_dir, scenarios.FIRST_LOAD_CUTOFF).table("dim_promo")

@@ -13,7 +13,7 @@ gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -187,6 +187,24 @@ def refresh(spark: SparkSession, feeds: Feeds, old_root: str, new_root: str,
     return run(spark, feeds, new_root, as_of, old_root, options)
 
 
+def backfill(spark: SparkSession, root: str, new_root: str, months: Iterable[str], fact_root: str | None = None) -> str:
+    """Reload some order months of a warehouse's fact and write the whole fact to ``new_root``.
+
+    It brings in late and corrected bookings that incremental loads skip. The
+    lines and dimensions are those of ``root``, and so is the fact unless an earlier
+    backfill's ``fact_root`` is given. What is stored is only read, so a backfill
+    that fails leaves it whole.
+    """
+    if new_root in (root, fact_root):
+        raise ValueError("a backfill writes a new fact; old and new roots must differ")
+    names = ("customer_ods", "dim_customer", "dim_product", "dim_device", "dim_promo", "dim_payment")
+    inputs = [read_table(spark, root, name) for name in names]
+    fact = facts.months_reloaded(read_table(spark, fact_root or root, "fact_sales"), read_table(spark, root, "transaction_ods"),
+                                 lambda lines: facts.fact_rows(lines, *inputs), months)
+    write_table(fact, new_root, "fact_sales")
+    return new_root
+
+
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
 

@@ -34,6 +34,7 @@ TABLE_LAYER = {
     "fact_sales": "marts",
     "fact_refunds": "marts",
     "line_net_sales": "marts",
+    "product_price_history": "marts",
     "malformed_baskets": "quarantine",
     "customer_set_aside": "quarantine",
     "product_set_aside": "quarantine",
