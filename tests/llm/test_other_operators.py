@@ -7,6 +7,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD
 from tokomart.llm import chat, queries, sharding, vectors
@@ -22,6 +24,17 @@ def test_shards_are_even_gapless_and_repeatable(spark):
     assert sharding.shuffle_into_shards(df.where("false"), 24).count() == 0
 
 
+def test_parts_of_shards_are_sized_by_bytes(spark):
+    df = spark.range(6000).selectExpr("id", "repeat('é', int(id % 100)) as text", "if(id % 3 = 0, null, 'x') as note").repartition(5)
+    rows = sharding.shuffle_into_shards(df, 4, part_bytes=20_000).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.id) == list(range(6000))
+    assert all(sorted(slots) == list(range(1500)) for _, slots in rows.groupby("shard").slot)
+    held = rows.text.str.len().groupby(rows.task).sum() * 2
+    assert rows.groupby("task").shard.nunique().max() == 1 and len(held) >= 30 and held.max() < 30_000
+    with pytest.raises(ValueError):
+        sharding.shuffle_into_shards(df.withColumnRenamed("id", "_row"), 4)
+
+
 def test_shards_receive_whole_documents(documents, spark, tmp_path, monkeypatch):
     dealt = []
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -229,6 +231,40 @@ def test_leaks_are_found_in_any_case_and_clean_texts_left(spark, documents, rng)
     assert found == {(i, i) for i in range(30)}
 
 
+def test_leaks_equal_scoring_every_passage_against_every_item(spark, documents, rng, monkeypatch):
+    # Made-up test items, some of whose words are changed where documents quote them.
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 9)
+    items = [(f"t{i}", words(rng, "abcdef", rng.randint(6, 25)), words(rng, "abcdef", rng.randint(1, 9))) for i in range(25)]
+    texts = []
+    for _ in range(150):
+        quoted = [w if rng.random() < 0.97 else "zz" for w in " ".join(rng.choice(items)[1:]).split()]
+        texts.append(" ".join([words(rng, "abcdef", rng.randint(1, 60)), *quoted, words(rng, "abcdef", rng.randint(1, 60))]))
+    split = {i: (q.split(), a.split()) for i, q, a in items}
+    holding = Counter(w for q, a in split.values() for w in {*q, *a})
+    mean = sum(len(q + a) for q, a in split.values()) / len(items)
+
+    def impacts(item):
+        return {w: math.log(1 + (len(items) - holding[w] + 0.5) / (holding[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+                for w, n in Counter(item).items()}
+
+    expected = set()
+    for start in range(0, len(items), 9):  # passages are as long as the longest item of a pass asks for
+        part = [i for i, _, _ in items[start:start + 9]]
+        span = max(len(q + a) for q, a in (split[i] for i in part))
+        for doc, text in enumerate(texts):
+            body = text.split()
+            for at in range(0, len(body) + 1, span):
+                passage = body[at:at + 2 * span]
+                for i in part:
+                    own = impacts(split[i][0] + split[i][1])
+                    score = sum(v for w, v in own.items() if w in set(passage)) / sum(own.values())
+                    if score >= 0.5 and all(decontamination.overlap(s, f" {' '.join(passage)} ") >= 0.8 for s in split[i]):
+                        expected.add((doc, i))
+    table = spark.createDataFrame(items, "item_id string, question string, answer string").coalesce(1)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_test_items(documents(texts), table).collect()}
+    assert found == expected and 50 < len(expected) < 150
+
+
 def test_repeated_passages_equal_a_table_of_all_strings(documents, rng):
     shared = [words(rng, "abcdé", 25) for _ in range(5)]
     texts = ODD[:-2] + [" ".join(rng.choice(shared)[rng.randrange(40):] if rng.random() < 0.5 else words(rng, "abcdé", 12)

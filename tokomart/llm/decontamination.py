@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from tokomart.llm.staging import Stage
 from tokomart.llm.words import ranges, slices, split_words
 
 K1, B = 1.2, 0.75
@@ -49,7 +51,7 @@ def _grouped(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Index:
     """Postings of some items; an impact of 1 or more in sum reaches the threshold."""
 
-    def __init__(self, items: list[tuple[list[str], list[str]]], frequency: Counter[str], total: int, mean_length: float):
+    def __init__(self, items: list[tuple[list[str], list[str]]], frequency: Mapping[str, int], total: int, mean_length: float):
         self.items = items
         words = [question + answer for question, answer in items]
         self.span = max(map(len, words), default=1) or 1
@@ -136,34 +138,41 @@ def find_test_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
     Columns: the document's key, the item's key, ``score`` (BM25 of the best
     passage in relation to the item's own), ``question_overlap`` and
     ``answer_overlap``. Texts are searched whole. Documents and items without
-    words give no row; repeated items are found each by itself. Items are
-    searched for in passes of a fixed number, so the index in a task stays
-    bounded however large the test set is.
+    words give no row; repeated items are found each by itself.
+
+    Items are searched for in passes of a fixed number. Spark splits them into words
+    and counts these over all items; the index of one pass at a time is built from
+    its own items and their words' counts, and its finds are stored before the next.
     """
-    spark = docs.sparkSession
-    chosen = items.select(F.col(item_key).alias("id"), F.col(question).alias("q"), F.col(answer).alias("a"))
-    total, frequency, length = 0, Counter(), 0
-    for row in chosen.toLocalIterator():
-        words = plain_words(row.q) + plain_words(row.a)
-        total += bool(words)
-        length += len(words)
-        frequency.update(set(words))
+    spark, stage = docs.sparkSession, Stage(docs.sparkSession, "test-items")
     id_type, key_type = dict(items.dtypes)[item_key], dict(docs.dtypes)[key]
     schema = f"`{key}` {key_type}, `{item_key}` {id_type}, score double, question_overlap double, answer_overlap double"
+    split = stage.keep(items.select(F.col(item_key).alias("id"), _plain(question).alias("q"), _plain(answer).alias("a"))
+                       .where("size(q) + size(a) > 0"))
+    total, length = split.agg(F.count("*"), F.sum(F.size("q") + F.size("a"))).first()
+    frequency = stage.keep(split.select(F.explode(F.array_union("q", "a")).alias("word")).groupBy("word").agg(F.count("*").alias("items")))
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     result = spark.createDataFrame([], schema)
-    rows = chosen.toLocalIterator()
-    while total and (part := list(itertools.islice(rows, PASS_ITEMS))):
-        parsed = [(row.id, (plain_words(row.q), plain_words(row.a))) for row in part]
-        parsed = [(i, words) for i, words in parsed if any(words)]
-        if parsed:
-            index = Index([words for _, words in parsed], frequency, total, length / total)
-            found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            result = result.union(found.mapInArrow(_searching(index, [i for i, _ in parsed], key, item_key), schema))
+    rows = split.toLocalIterator()
+    while part := list(itertools.islice(rows, PASS_ITEMS)):
+        words = spark.createDataFrame([(w,) for w in {w for row in part for w in row.q + row.a}], "word string")
+        counts = {row.word: row["items"] for row in frequency.join(words, "word").collect()}
+        index = Index([(row.q, row.a) for row in part], counts, total, length / total)
+        ids = pa.array([row.id for row in part], to_arrow_type(items.schema[item_key].dataType))
+        result = result.union(stage.keep(found.mapInArrow(_searching(index, ids, key, item_key), schema)))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return result.groupBy(key, item_key).agg(best).select(key, item_key, "best.*")
 
 
-def _searching(index: Index, ids: list, key: str, item_key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _plain(column: str) -> Column:
+    @F.arrow_udf("array<string>")
+    def plain(texts: pa.Array) -> pa.Array:
+        return pa.array([plain_words(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    return plain(column)
+
+
+def _searching(index: Index, ids: pa.Array, key: str, item_key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -171,7 +180,7 @@ def _searching(index: Index, ids: list, key: str, item_key: str) -> Callable[[It
                 found = list(index.search(texts))
                 columns = [pa.array([f[k] for f in found], pa.float64()) for k in (2, 3, 4)]
                 yield pa.record_batch([batch["key"].take(pa.array([done + f[0] for f in found], pa.int64())),
-                                       pa.array([ids[f[1]] for f in found], pa.int64()), *columns],
+                                       ids.take(pa.array([f[1] for f in found], pa.int64())), *columns],
                                       [key, item_key, "score", "question_overlap", "answer_overlap"])
                 done += len(texts)
 

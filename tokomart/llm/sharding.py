@@ -22,11 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokomart.llm.staging import Stage
 
-#: Rows that one receiving part holds at most.
-PART_ROWS = 1_000_000
+#: Rows that one receiving part holds at most, and bytes of text that it holds on average at most.
+PART_ROWS, PART_BYTES = 1_000_000, 128_000_000
 #: The largest table numpy's own hypergeometric draw takes.
 LARGEST_DRAW = 10**9
 
@@ -81,26 +82,34 @@ def even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, part_rows: int = PART_ROWS) -> DataFrame:
+def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, part_rows: int = PART_ROWS, part_bytes: int = PART_BYTES) -> DataFrame:
     """Deal all rows at random to shards whose row counts are at most one apart.
 
     Returns the columns of ``df`` with ``shard`` (from 0) and ``slot``, the
     row's place in its shard, gapless from 0. Every arrangement is equally
     likely. Values play no part, so nulls and repeated rows are rows like any
     others; an empty table gives an empty one. Columns of ``df`` that are
-    called like the new ones are replaced.
+    called like the new ones are replaced. The names ``_row``, ``_bytes`` and ``_place``
+    are taken.
+
+    Each shard is received in parts, one per task. There are so many that a part
+    has at most ``part_rows`` rows and on average at most ``part_bytes`` bytes of strings.
     """
     stage = Stage(df.sparkSession, "shards")
     columns = [c for c in df.columns if c not in ("shard", "slot")]
-    source = stage.keep(df.select(*columns, F.monotonically_increasing_id().alias("_row")))
+    if taken := {"_row", "_bytes", "_place"} & set(columns):
+        raise ValueError(f"rename these columns first: {sorted(taken)}")
+    texts = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.BinaryType)) and f.name in columns]
+    held = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")).cast("bigint"), F.lit(0)) for c in texts), F.lit(0).cast("bigint"))
+    source = stage.keep(df.select(*columns, F.monotonically_increasing_id().alias("_row"), held.alias("_bytes")))
     partition = F.shiftright("_row", 33)
-    sizes = source.groupBy(partition.alias("p")).agg(F.count("*").alias("n")).sort("p").collect()
+    sizes = source.groupBy(partition.alias("p")).agg(F.count("*").alias("n"), F.sum("_bytes").alias("bytes")).sort("p").collect()
     numbers = np.array([row.p for row in sizes], np.int64)
     rows = np.array([row.n for row in sizes], np.int64)
-    shard_rows = even_parts(int(rows.sum()), shards)
-    split = max(1, -(-int(shard_rows[0]) // part_rows))
+    total = int(rows.sum())
+    shard_rows = even_parts(total, shards)
+    split = max(1, -(-int(shard_rows[0]) // part_rows), -(-sum(row.bytes for row in sizes) // (shards * part_bytes)))
     places = np.concatenate([even_parts(int(n), split) for n in shard_rows])
-    firsts = np.concatenate([np.cumsum(p) - p for p in places.reshape(shards, split)])
 
     @F.arrow_udf("int")
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -118,10 +127,11 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, part_rows: in
                 chosen[own] = order(p)[row[own] & ((1 << 33) - 1)]
             yield pa.array(chosen)
 
-    # Only row numbers go through Python; long values stay in Spark's own rows.
-    dealt = source.withColumn("_place", place("_row"))
+    # Only row numbers go through Python; long values stay in Spark's own rows. Each part is one task's.
+    dealt = source.withColumn("_place", place("_row")).repartitionById(len(places), F.col("_place"))
     again = F.row_number().over(Window.partitionBy("_place").orderBy(F.xxhash64("_row", F.lit(seed)), "_row"))
-    offset = F.element_at(F.array(*map(F.lit, firsts.tolist())), F.col("_place") + 1)
-    return dealt.select(*columns, (F.col("_place") / split).cast("int").alias("shard"),
-                        (offset + again - 1).cast("bigint").alias("slot"))
-
+    shard, part = F.expr(f"_place div {split}"), F.expr(f"_place % {split}")
+    # Rows of the shard's parts before this one, by the same even division.
+    own = F.lit(total // shards) + (shard < total % shards).cast("bigint")
+    offset = part * F.floor(own / split) + F.least(part, own % split)
+    return dealt.select(*columns, shard.cast("int").alias("shard"), (offset + again - 1).cast("bigint").alias("slot"))
