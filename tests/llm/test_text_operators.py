@@ -104,6 +104,11 @@ def test_near_duplicates_equal_all_pairs(documents, rng):
     assert [rows[i].component_id for i in range(len(texts))] == group
 
 
+def test_fingerprints_are_looked_up_without_a_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).withColumn("fingerprint", F.xxhash64("id"))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_language_of_held_out_texts(documents, tokenizers, rng):
     path = f"{tokenizers}/piece_bpe_32k.model"
     texts = [words(rng, letters, 30) for _ in range(60) for letters in ("theandor", "lequeaur", "dieichun")]

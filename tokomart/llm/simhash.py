@@ -49,7 +49,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, segments: int = 2) ->
     """All pairs of distinct fingerprints within ``max_distance`` bits.
 
     ``prints`` has the columns ``id`` and ``fingerprint``, each fingerprint once.
-    Returns the ids of each pair once, as ``a`` and ``b``.
+    Returns the ids of each pair once, as ``a`` and ``b``. The values looked up
+    are many times the fingerprints, which Spark's size estimates leave out, so
+    both sides are shuffled and never broadcast.
     """
     width = 64 // segments
     radius = max_distance // segments
@@ -61,7 +63,7 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, segments: int = 2) ->
                         F.explode(F.transform(F.array(*map(F.lit, flips)), lambda flip: F.col("value").bitwiseXOR(flip)))
                         .alias("value"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near")))
-    found = table.join(ball, (table.segment == ball.segment) & (table.value == ball.value)
+    found = table.hint("merge").join(ball, (table.segment == ball.segment) & (table.value == ball.value)
                        & (F.col("fingerprint") < F.col("near")) & (distance <= max_distance))
     return found.select(F.col("id").alias("a"), F.col("near_id").alias("b")).distinct()
 
