@@ -203,6 +203,14 @@ def test_common_loose_styles_are_redacted_too(documents, rng):
     assert not missed, (len(missed), missed[:5])
 
 
+def test_spans_of_every_text_are_learned_from(documents):
+    # Made-up addresses.
+    texts = [f"{'text ' * i}jo@mail.example.com" for i in range(20)] + ["jo@mail.example.com " * 50, "none"]
+    shown = documents(texts).sort("doc_id").select(privacy.scan("text").alias("s")).select("s.examples").collect()
+    one = len(list(privacy.examples("email", "jo@mail.example.com")))
+    assert [sum(e.n for e in r.examples) for r in shown] == [one] * 20 + [50 * one, 0]
+
+
 def test_numbers_and_lists_of_any_length_are_read(documents):
     # Made-up addresses and numbers.
     zeros, many = "0" * 5000 + ".1.1.1", " ".join(f"u{i}@mail.example.com 10.0.{i % 256}.1" for i in range(50_000))
