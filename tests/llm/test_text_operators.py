@@ -184,6 +184,13 @@ def test_redaction_keeps_rows_and_other_columns(documents):
     assert rows[0].part == "x"
 
 
+def test_long_texts_keep_their_own_spans(documents):
+    # Made-up addresses in texts that are not looked at all at once.
+    texts = ["word " * 400_000 + f"jo{i}@mail.example.com" * (i % 2) for i in range(6)]
+    rows = privacy.redact(documents(texts).coalesce(1)).sort("doc_id").collect()
+    assert [r.text for r in rows] == ["word " * 400_000 + "[email]" * (i % 2) for i in range(6)]
+
+
 def test_common_loose_styles_are_redacted_too(documents, rng):
     # All names and numbers here are made up for the test.
     def number(style: str) -> str:

@@ -276,6 +276,13 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done, parts = 0, []
+        for part in slices(texts, SLICE_BYTES):
+            parts.append(tagged(part, spans.slice(done, len(part))))
+            done += len(part)
+        return pa.concat_arrays(parts or [tagged(texts, spans)])
+
+    def tagged(texts: pa.Array, spans: pa.Array) -> pa.Array:
         result = []
         for value, found in zip(texts.to_pylist(), spans.to_pylist()):
             parts, done = [], 0
@@ -304,7 +311,8 @@ def _find(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
     least = F.lit(2.0)
     for kind, threshold in detector.thresholds.items():
         least = F.when(F.col("kind") == kind, threshold).otherwise(least)
-    accepted = (detector.model.transform(loose).where(F.get(vector_to_array("probability"), F.lit(1)) >= least)
+    # Stored, so that Spark knows their size: where they are few enough to broadcast, the texts are not shuffled.
+    accepted = stage.keep(detector.model.transform(loose).where(F.get(vector_to_array("probability"), F.lit(1)) >= least)
                 .groupBy("number").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("added")))
     return found.join(accepted, "number", "left").select(
         "row", "strict", F.coalesce("added", F.slice("strict", 1, 0)).alias("added"))
