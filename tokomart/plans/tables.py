@@ -67,7 +67,7 @@ def current_version_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_sales_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact joining each line only to the product's open version."""
-    return current_version_fact(spark, scenarios.full_star(spark, data_dir))
+    return read_table(spark, scenarios.full_star(spark, data_dir, "current"), "fact_sales")
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
