@@ -8,6 +8,9 @@ result is written to the cluster's shared folder and read by the next.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,22 @@ from tokomart.llm.staging import Stage
 
 #: Least posterior probability of a document's language.
 LANGUAGE_SCORE = 0.5
+#: Most bytes of a batch that Spark hands to Python. Its own limits let a batch of long texts take tens of megabytes,
+#: several times over in each task.
+BATCH_BYTES = 4_000_000
+
+
+def in_small_batches(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage with texts handed to Python in batches of ``BATCH_BYTES``.
+
+    The session keeps the setting, since the stage's result is computed only when it is written.
+    """
+    @functools.wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return step(spark, docs, sf_dir)
+
+    return run_step
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -60,8 +79,9 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack(packing.token_pieces(docs, queries.tokenizer("word_bpe_49k.json")))
 
 
-STAGES = [("language", identified), ("near duplicates", deduplicated), ("benchmark items", decontaminated),
-          ("personal data", redacted), ("packing", packed)]
+STAGES = [(name, in_small_batches(step)) for name, step in (
+    ("language", identified), ("near duplicates", deduplicated), ("benchmark items", decontaminated),
+    ("personal data", redacted), ("packing", packed))]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

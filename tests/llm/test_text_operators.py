@@ -191,6 +191,17 @@ def test_long_texts_keep_their_own_spans(documents):
     assert [r.text for r in rows] == ["word " * 400_000 + "[email]" * (i % 2) for i in range(6)]
 
 
+def test_pipeline_stages_get_long_texts_in_small_batches(spark, documents):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes])})
+
+    step = corpus_pipeline.in_small_batches(lambda spark, docs, folder: docs.select("text").mapInArrow(sizes, "size bigint"))
+    found = [row["size"] for row in step(spark, documents(["word " * 100_000] * 40).coalesce(1), "").collect()]
+    assert sum(found) > 20_000_000 and max(found) <= corpus_pipeline.BATCH_BYTES + 600_000
+    assert all(step.__wrapped__ for _, step in corpus_pipeline.STAGES)
+
+
 def test_common_loose_styles_are_redacted_too(documents, rng):
     # All names and numbers here are made up for the test.
     def number(style: str) -> str:

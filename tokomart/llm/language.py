@@ -27,7 +27,7 @@ WIDTH = 24
 #: Probability of a character that no piece covers, alike in all languages.
 UNKNOWN = 1e-11
 #: Words that share one pass of array operations.
-BLOCK = 20_000
+BLOCK = 5_000
 ITERATIONS = 3
 #: Bytes of text whose words are looked at together.
 SLICE_BYTES = 4_000_000
