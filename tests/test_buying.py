@@ -37,6 +37,12 @@ def test_bought_together(spark, rows):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_lines_are_not_joined_to_pair_products(spark, rows, capsys):
+    buying.bought_together(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Join" not in plan
+
+
 def test_days_between_orders(spark, rows):
     first = {}
     for customer, booking, _, paid, at in rows:

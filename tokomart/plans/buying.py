@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokomart.operators.facts import hot_keys, salted_left_join
@@ -13,25 +13,34 @@ from tokomart.sources.storage import new_run_dir
 NEIGHBOURS = 20
 
 
+def _pair(mirrored: bool = False) -> Column:
+    one, other = ("also_product_id", "product_id") if mirrored else ("product_id", "also_product_id")
+    return F.struct(F.col(one).alias("product_id"), F.col(other).alias("also_product_id"))
+
+
 def bought_together(lines: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` products found in most of the same paid orders.
 
     An order counts once for a pair of products, however many lines name them;
     ties go to the smaller product id.
     """
-    baskets = lines.where("is_payment_success and product_id is not null").select("booking_id", "product_id").distinct()
-    other = baskets.select("booking_id", F.col("product_id").alias("also_product_id"))
-    pairs = (baskets.join(other, "booking_id").where("product_id < also_product_id")
+    baskets = lines.where("is_payment_success and product_id is not null").groupBy("booking_id").agg(
+        F.collect_set("product_id").alias("products"))
+    # A product's pair with itself counts its orders. Lines without an order count as one, but are not together.
+    others = F.when(F.col("booking_id").isNull(), F.array("product_id")).otherwise(F.col("products"))
+    pairs = (baskets.select("booking_id", "products", F.explode("products").alias("product_id"))
+             .select("product_id", F.explode(others).alias("also_product_id")).where("product_id <= also_product_id")
              .groupBy("product_id", "also_product_id").agg(F.count("*").alias("orders_together")))
-    mirrored = pairs.select(F.explode(F.array(
-        F.struct("product_id", "also_product_id", "orders_together"),
-        F.struct(F.col("also_product_id").alias("product_id"), F.col("product_id").alias("also_product_id"),
-                 "orders_together"))).alias("p")).select("p.*")
-    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "also_product_id")
-    top = mirrored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    held = baskets.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    return top.join(held, "product_id").select("product_id", "rank", "also_product_id", "orders_together",
-                                               (F.col("orders_together") / F.col("baskets")).alias("share"))
+    mirrored = pairs.select("orders_together", F.explode(F.when(F.col("product_id") == F.col("also_product_id"), F.array(_pair()))
+                                                         .otherwise(F.array(_pair(), _pair(mirrored=True)))).alias("p"))
+    best = Window.partitionBy("product_id").orderBy((F.col("product_id") == F.col("also_product_id")).desc(),
+                                                    F.desc("orders_together"), "also_product_id")
+    ranked = mirrored.select("p.*", "orders_together").withColumns({
+        "place": F.row_number().over(best),
+        "baskets": F.first("orders_together").over(best.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    return ranked.where((F.col("place") <= k + 1) & (F.col("place") > 1)).select(
+        "product_id", (F.col("place") - 1).alias("rank"), "also_product_id", "orders_together",
+        (F.col("orders_together") / F.col("baskets")).alias("share"))
 
 
 def suggestions(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -50,15 +59,21 @@ def suggestions(lines: DataFrame, k: int = 5) -> DataFrame:
     bought, together = spark.read.parquet(f"{folder}/bought"), spark.read.parquet(f"{folder}/together")
 
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    best = [row.product_id for row in buyers.orderBy(F.desc("buyers"), "product_id").limit(NEIGHBOURS).collect()]
-    near = salted_left_join(bought, together, "product_id", hot_keys(bought, "product_id")).select(
-        "customer_id", F.col("also_product_id").alias("product_id"), "share").dropna()
+    best = buyers.orderBy(F.desc("buyers"), "product_id").limit(NEIGHBOURS).collect()
+    sellers = F.lit([row.product_id for row in best]).cast("array<bigint>"), F.lit([row.buyers for row in best]).cast("array<bigint>")
+    # Each product brings its number of buyers along, so that what is offered to a buyer is shuffled only by buyer.
+    offers = together.join(buyers.withColumnRenamed("product_id", "also_product_id"), "also_product_id")
+    near = salted_left_join(bought, offers, "product_id", hot_keys(bought, "product_id")).where("share is not null").select(
+        "customer_id", F.col("also_product_id").alias("product_id"), "share", "buyers", F.lit(False).alias("owned"))
     popular = bought.select("customer_id").distinct().select(
-        "customer_id", F.explode(F.lit(best).cast("array<bigint>")).alias("product_id"), F.lit(0.0).alias("share"))
-    scored = near.unionByName(popular).groupBy("customer_id", "product_id").agg(F.round(F.sum("share"), 9).alias("score"))
-    fresh = scored.join(bought, ["customer_id", "product_id"], "left_anti").join(buyers, "product_id")
+        "customer_id", F.inline(F.arrays_zip(sellers[0].alias("product_id"), sellers[1].alias("buyers")))).select(
+        "customer_id", "product_id", F.lit(0.0).alias("share"), "buyers", F.lit(False).alias("owned"))
+    owned = bought.select("customer_id", "product_id", F.lit(0.0).alias("share"), F.lit(0).cast("bigint").alias("buyers"),
+                          F.lit(True).alias("owned"))
+    scored = near.unionByName(popular).unionByName(owned).groupBy("customer_id", "product_id").agg(
+        F.round(F.sum("share"), 9).alias("score"), F.max("buyers").alias("buyers"), F.max("owned").alias("owned"))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
-    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return scored.where("not owned").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "customer_id", "rank", "product_id", "score")
 
 
