@@ -6,12 +6,14 @@ import os
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
-from tokomart.plans import audits, estimates, exports, loads, reports, scenarios, tables
+from tokomart.plans import audits, estimates, exports, loads, reports, scenarios, tables, warehouse
+from tokomart.plans.warehouse import RunOptions
 from tokomart.sources import export
-from tokomart.sources.storage import shared_root
+from tokomart.sources.storage import new_run_dir, read_table, shared_root
 
 
 def rows(df):
@@ -65,6 +67,12 @@ def test_fact_csv_round_trip_is_exact(spark, sf0001):
     assert_same_rows(rows(exports.fact_csv_roundtrip(spark, sf0001)), rows(fact), "csv")
 
 
+def test_the_round_trip_writes_compressed_files(spark, sf0001):
+    path = new_run_dir(spark, "tests-csv")
+    exports.csv_roundtrip(spark, tables.dim_promo(spark, sf0001), path)
+    assert {name.rsplit(".", 1)[1] for name in os.listdir(path) if name.startswith("part-")} == {"gz"}
+
+
 def test_feed_csv_ingest_keeps_every_value(spark, odd):
     from tokomart.sources.feeds import read_feed
     feed = read_feed(spark, odd, "transaction_feed")
@@ -74,7 +82,6 @@ def test_feed_csv_ingest_keeps_every_value(spark, odd):
 
 
 def test_feed_csv_ingest_fails_on_a_bad_record(spark):
-    import pytest
     from tokomart.sources.feeds import TRANSACTION_FEED, read_feed_csv
     path = os.path.join(shared_root(spark), "tests", f"bad-{uuid.uuid4().hex[:8]}")
     os.makedirs(path)

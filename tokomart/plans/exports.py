@@ -26,8 +26,8 @@ def mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as header CSV and read it back with its own schema."""
-    export.export_csv(df, path)
+    """Write ``df`` as compressed header CSV and read it back with its own schema."""
+    export.export_csv(df, path, compression="gzip")
     return export.read_csv(spark, path, df.schema)
 
 

@@ -34,18 +34,19 @@ def csv_options(timestamp_format: str = EXPORT_TIMESTAMP_FORMAT) -> dict[str, st
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False,
-               timestamp_format: str = EXPORT_TIMESTAMP_FORMAT) -> int:
+               timestamp_format: str = EXPORT_TIMESTAMP_FORMAT, compression: str = "none") -> int:
     """Write ``df`` as header CSV under ``path``; returns the rows written.
 
     The count is taken by an observation during the write, so the data is
     read once. ``single_file`` funnels everything through one task and is
-    meant only for small tables.
+    meant only for small tables. ``compression`` (such as 'gzip') suits exports
+    that are read by tools that know it.
     """
     obs = Observation("export")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**csv_options(timestamp_format)).csv(path)
+    out.write.mode("overwrite").options(**csv_options(timestamp_format), compression=compression).csv(path)
     return int(obs.get["rows"])
 
 
