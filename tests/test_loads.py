@@ -31,6 +31,16 @@ def test_restarted_refresh_equals_one_refresh(spark, sf0001):
     assert_same_rows(rows(loads.refresh_restart(spark, sf0001)), rows(once), "restart")
 
 
+def test_a_resumed_refresh_keeps_finished_tables(spark, sf0001):
+    start, feeds = scenarios.first_load(spark, sf0001), scenarios.current_feeds(spark, sf0001)
+    root, written = new_run_dir(spark, "tests-resume"), []
+    with pytest.raises(loads.RunStopped):
+        warehouse.refresh(spark, feeds, start, root, scenarios.CURRENT_AS_OF, RunOptions(on_table_written=loads.stop_after(7)))
+    warehouse.refresh(spark, feeds, start, root, scenarios.CURRENT_AS_OF, RunOptions(resume=True, on_table_written=written.append))
+    assert sorted(written) == ["dim_customer", "dim_payment", "dim_product", "dim_promo", "fact_sales"]
+    assert_same_rows(rows(read_table(spark, root, "fact_sales")), rows(tables.fact_sales_incremental(spark, sf0001)), "resumed")
+
+
 def test_series_ends_with_a_no_change_run(spark, sf0001):
     roots = loads.run_series(spark, sf0001)
     third = spark.read.parquet(os.path.join(roots[2], "marts", "fact_sales"))

@@ -41,8 +41,8 @@ def stop_after(count: int):
 def refresh_with_restart(spark: SparkSession, data_dir: str, stop_at: int = 7) -> str:
     """A refresh stopped after ``stop_at`` table writes, started again, then rerun.
 
-    The restart writes the same new root from the same stored start; the
-    rerun refreshes the finished warehouse once more with the same feeds and
+    The restart goes on in the same new root from the same stored start, with
+    the tables that were finished; the rerun refreshes the finished warehouse once more with the same feeds and
     as_of, which must change nothing. Returns the root of the last run.
     """
     start = scenarios.first_load(spark, data_dir)
@@ -53,7 +53,7 @@ def refresh_with_restart(spark: SparkSession, data_dir: str, stop_at: int = 7) -
                           RunOptions(on_table_written=stop_after(stop_at)))
     except RunStopped:
         pass
-    warehouse.refresh(spark, feeds, start, root, scenarios.CURRENT_AS_OF)
+    warehouse.refresh(spark, feeds, start, root, scenarios.CURRENT_AS_OF, RunOptions(resume=True))
     again = new_run_dir(spark, "refresh-rerun")
     warehouse.refresh(spark, feeds, root, again, scenarios.CURRENT_AS_OF)
     return again
