@@ -48,6 +48,18 @@ def test_series_ends_with_a_no_change_run(spark, sf0001):
     assert_same_rows(rows(fourth), rows(third), "series")
 
 
+def test_a_full_star_needs_no_earlier_fact(spark, sf0001, monkeypatch):
+    """It equals the refresh of a whole first load with its fact rebuilt, which is not run for it."""
+    root = scenarios.refreshed(spark, sf0001)
+    expected = rows(tables.rebuilt_fact(spark, root))
+    monkeypatch.setattr(scenarios, "_runs", {})
+    monkeypatch.setattr(scenarios, "first_load", None)
+    star = scenarios.full_star(spark, sf0001)
+    assert_same_rows(rows(read_table(spark, star, "fact_sales")), expected, "fact")
+    for name in ("customer_snapshot", "product_snapshot", "dim_promo"):
+        assert_same_rows(rows(read_table(spark, star, name)), rows(read_table(spark, root, name)), name)
+
+
 def test_incremental_never_exceeds_full_and_skips_are_explained(spark, sf0001):
     inc = tables.fact_sales_incremental(spark, sf0001)
     full = tables.fact_sales_full(spark, sf0001)

@@ -48,23 +48,28 @@ def fact_sales_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, scenarios.full_star(spark, data_dir), "fact_sales")
 
 
-def current_version_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Fact of a stored warehouse rebuilt joining only open product versions.
+def rebuilt_fact(spark: SparkSession, root: str, product_versions: str = "all") -> DataFrame:
+    """Fact of a stored warehouse rebuilt in full from its lines and dimensions.
 
     Written beside the warehouse's own fact the first time it is asked for.
     """
-    name = "fact_sales_current_versions"
+    name = f"fact_sales_{product_versions}_versions"
     if not table_exists(spark, root, name, "marts"):
         t = {n: read_table(spark, root, n) for n in (
             "transaction_ods", "customer_ods", "dim_customer", "dim_product", "dim_device",
             "dim_promo", "dim_payment")}
         rows = facts.fact_rows(t["transaction_ods"], t["customer_ods"], t["dim_customer"],
                                t["dim_product"], t["dim_device"], t["dim_promo"],
-                               t["dim_payment"], product_versions="current")
+                               t["dim_payment"], product_versions=product_versions)
         write_table(rows, root, name, "marts")
     return read_table(spark, root, name, "marts")
 
 
+def current_version_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Fact of a stored warehouse rebuilt joining only open product versions."""
+    return rebuilt_fact(spark, root, "current")
+
+
 def fact_sales_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact joining each line only to the product's open version."""
     return read_table(spark, scenarios.full_star(spark, data_dir, "current"), "fact_sales")
