@@ -60,6 +60,12 @@ def test_a_full_star_needs_no_earlier_fact(spark, sf0001, monkeypatch):
         assert_same_rows(rows(read_table(spark, star, name)), rows(read_table(spark, root, name)), name)
 
 
+def test_quality_summary_and_skipped_rows_use_one_refresh(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(scenarios, "full_star", None)
+    assert audits.quality_summary(spark, sf0001).count() == 7
+    assert audits.late_rows_skipped(spark, sf0001).count() > 0
+
+
 def test_incremental_never_exceeds_full_and_skips_are_explained(spark, sf0001):
     inc = tables.fact_sales_incremental(spark, sf0001)
     full = tables.fact_sales_full(spark, sf0001)
