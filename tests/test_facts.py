@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tokomart.operators import facts
+from tokomart.sources.storage import shared_root
 
 FACT_SCHEMA = ("booking_id string, fk_customer string, fk_date long, fk_device long, fk_promo long, "
                "fk_payment long, fk_shipment_date_limit long, fk_product string, quantity int, "
@@ -85,3 +87,17 @@ def test_salted_join_equals_plain_join(spark):
     plain = left.join(right, "customer_id", "left")
     cols = sorted(plain.columns)
     assert Counter(map(tuple, salted.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))
+
+
+def test_large_lookups_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(facts, "BROADCAST_ROWS", 3)
+    refunds = spark.createDataFrame([(i, f"b{i}", "refund", i % 5, 1, 1000, None) for i in range(20)],
+                                    "refund_id long, booking_id string, refund_type string, product_id long, quantity long, "
+                                    "refund_amount long, refunded_at string").withColumn("refunded_at", F.col("refunded_at").cast("timestamp_ntz"))
+    for products, joins in ((3, "BroadcastHashJoin"), (4, "SortMergeJoin")):
+        dim = spark.createDataFrame([(f"p{i}", i, True) for i in range(products)], "sk_product string, product_id long, is_current boolean")
+        path = f"{shared_root(spark)}/tests/lookup-{uuid.uuid4().hex[:8]}"
+        dim.write.parquet(path)
+        out = facts.refund_rows(refunds, spark.read.parquet(path))
+        assert joins in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.fk_product or "" for r in out.collect()) == sorted((f"p{i % 5}" if i % 5 < products else "") for i in range(20))
