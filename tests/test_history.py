@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
 from tokomart.operators import history
+from tokomart.sources.storage import shared_root
 
 JAN, FEB, MAR = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
 SCHEMA = "id long, a string, b string, c string"
@@ -88,3 +90,16 @@ def test_history_laws_on_replayed_extracts(spark, sf001):
         .filter("next_from is not null and (valid_to is null or valid_to != next_from)")
     assert gaps.count() == 0
     assert replay.filter("valid_to is not null and valid_from >= valid_to").count() == 0
+
+
+def test_registry_rows_are_not_broadcast(spark):
+    """Advancing a history never copies whole versions to the driver, even where both sides look small."""
+    root = f"{shared_root(spark)}/tests/history-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string").write.parquet(f"{root}/source")
+    source = spark.read.parquet(f"{root}/source")
+    source.selectExpr("*", "timestamp_ntz'2024-01-01' valid_from", "CAST(NULL AS timestamp_ntz) valid_to").write.parquet(f"{root}/history")
+    step = history.advance(spark.read.parquet(f"{root}/history"), source, "id", ("name",), (), FEB)
+    plan = step.history._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "o_id" in line and "s_id" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+    assert step.history.count() == 2
